@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.operators import cleaning
+from basketry.operators import activity, cleaning, reports, scoring, summaries
+from basketry.operators import reviews as review_ops
 from basketry.sources.logs import ingest_review_log as parse_review_log
 from basketry.sources.logs import ingest_transaction_log as parse_transaction_log
 from basketry.sources.tables import read_source
@@ -83,3 +84,240 @@ def impute_review_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 reviews = impute_review_scores
+
+
+# ---------------------------------------------------------------- summary layer
+
+def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer counts by card type, country x gender, and all three."""
+    return summaries.customer_segments(clean_customers(spark, source_dir))
+
+
+def customers_by_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers per job title."""
+    return summaries.customers_by_job(clean_customers(spark, source_dir))
+
+
+def customers_by_email_domain(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers per mail domain."""
+    return summaries.customers_by_email_domain(clean_customers(spark, source_dir))
+
+
+def calendar_spine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every slot of every day from the first sale to the last."""
+    return summaries.calendar_spine(tx(spark, source_dir))
+
+
+def sales_time_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, mean price and sales count at seven time grains, gaps filled."""
+    return summaries.sales_time_rollup(tx(spark, source_dir))
+
+
+def customer_month_spend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Spend per known customer and month, and per customer overall, zero-filled."""
+    return summaries.customer_month_spend(tx(spark, source_dir), clean_customers(spark, source_dir))
+
+
+def sales_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, mean price, sales and distinct buyers by buyer country."""
+    return summaries.sales_by_country(tx(spark, source_dir), clean_customers(spark, source_dir))
+
+
+def unique_customers_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact distinct buyers per week, month, quarter, year and overall."""
+    return summaries.unique_customers_rollup(tx(spark, source_dir))
+
+
+def product_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per product revenue, buyers, sales and mean monthly sales."""
+    return summaries.product_summary(tx(spark, source_dir))
+
+
+def store_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales count and revenue per store."""
+    return summaries.store_sales(tx(spark, source_dir))
+
+
+def store_product_reach(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct buyers per store and product."""
+    return summaries.store_product_reach(tx(spark, source_dir))
+
+
+def store_staff_ratio(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Employees per distinct buyer of each selling store."""
+    return summaries.store_staff_ratio(clean_stores(spark, source_dir), tx(spark, source_dir))
+
+
+def store_month_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly revenue per store."""
+    return summaries.store_month_sales(tx(spark, source_dir))
+
+
+def store_slot_traffic(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales per store and three-hour slot."""
+    return summaries.store_slot_traffic(tx(spark, source_dir))
+
+
+# ---------------------------------------------------------------- scores and reviews
+
+def store_review_mean(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean review score per store."""
+    return scoring.store_review_mean(reviews(spark, source_dir))
+
+
+def store_weekly_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean weekly distinct buyers per store."""
+    return scoring.store_weekly_buyers(tx(spark, source_dir))
+
+
+def store_weekly_top3(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weeks in which a store's revenue ranked in the top three."""
+    return scoring.store_weekly_top3(tx(spark, source_dir))
+
+
+def store_new_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean monthly first-time customers per store."""
+    return scoring.store_new_customers(tx(spark, source_dir))
+
+
+def _tx_and_reviews(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
+    facts = tx(spark, source_dir)
+    clean_reviews = cleaning.impute_review_scores(
+        cleaning.reconcile_review_stores(ingest_review_log(spark, source_dir), facts))
+    return facts, clean_reviews
+
+
+def store_score(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weighted store performance score."""
+    return scoring.store_score(*_tx_and_reviews(spark, source_dir))
+
+
+def store_customer_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean monthly spend and count per store and customer."""
+    return scoring.store_customer_monthly(tx(spark, source_dir))
+
+
+def store_customer_recency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Spend and count within 90 and 21 days of the latest sale."""
+    return scoring.store_customer_recency(tx(spark, source_dir))
+
+
+def loyalty_score(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weighted loyalty of recently active customers to stores."""
+    return scoring.loyalty_score(tx(spark, source_dir))
+
+
+def review_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of sales that carry a review score."""
+    facts, clean_reviews = _tx_and_reviews(spark, source_dir)
+    return review_ops.review_coverage(facts, clean_reviews)
+
+
+def review_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Number of reviews per score value."""
+    return review_ops.review_distribution(reviews(spark, source_dir))
+
+
+def favourite_stores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stores holding more than two thirds of a customer's good reviews."""
+    facts, clean_reviews = _tx_and_reviews(spark, source_dir)
+    return review_ops.favourite_stores(clean_reviews, facts)
+
+
+def store_review_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Review counts per store row and score 1-5, zero-filled."""
+    return review_ops.store_review_histogram(clean_stores(spark, source_dir), reviews(spark, source_dir))
+
+
+# ---------------------------------------------------------------- reports
+
+def top_card_types(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The three most-held card types, ties sharing a rank."""
+    return reports.top_card_types(customer_segments(spark, source_dir))
+
+
+def top_jobs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five most common job titles, ties sharing a rank."""
+    return reports.top_jobs(customers_by_job(spark, source_dir))
+
+
+def quarterly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per calendar quarter, zero for quarters without sales."""
+    return reports.quarterly_revenue_from_tx(tx(spark, source_dir))
+
+
+def revenue_by_slot(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per three-hour slot across all days."""
+    return reports.revenue_by_slot(sales_time_rollup(spark, source_dir))
+
+
+def top_customers_by_spend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten highest-spending customers, ties sharing a rank."""
+    totals = summaries.customer_spend_totals(tx(spark, source_dir), clean_customers(spark, source_dir))
+    return reports.top_customers_by_spend(totals)
+
+
+def top_customers_by_count(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten customers with most purchases, ties sharing a rank."""
+    totals = summaries.customer_spend_totals(tx(spark, source_dir), clean_customers(spark, source_dir))
+    return reports.top_customers_by_count(totals)
+
+
+def quarterly_unique_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct buyers per quarter, labelled ``year_quarter``."""
+    return reports.label_quarters(summaries.quarterly_unique_customers_counts(tx(spark, source_dir)))
+
+
+def product_revenue_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every product ranked by revenue."""
+    return reports.product_revenue_rank(product_summary(spark, source_dir))
+
+
+def top_stores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The three best-scoring stores by name."""
+    return reports.top_stores(store_score(spark, source_dir), clean_stores(spark, source_dir))
+
+
+def store_month_over_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Month-over-month revenue change per store on a full grid."""
+    facts = tx(spark, source_dir)
+    return reports.store_month_over_month(summaries.store_month_sales(facts), clean_stores(spark, source_dir),
+                                          summaries.calendar_spine(facts))
+
+
+def country_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per buyer country."""
+    return reports.country_revenue(sales_by_country(spark, source_dir))
+
+
+def customer_country_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row of customer counts for all, China, Canada and the United States."""
+    return reports.customer_country_kpis(clean_customers(spark, source_dir))
+
+
+def store_score_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row with the scores of the stores named like ids 1, 2 and 3."""
+    stores = clean_stores(spark, source_dir)
+    return reports.store_score_kpis(reports.top_stores(store_score(spark, source_dir), stores), stores)
+
+
+def domestic_foreign_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row of totals split into China and the rest."""
+    return reports.domestic_foreign_kpis(sales_by_country(spark, source_dir))
+
+
+def gender_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row of male and female customer counts."""
+    return reports.gender_kpis(customer_segments(spark, source_dir))
+
+
+# ---------------------------------------------------------------- chat log
+
+def activity_by_daypart(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Chat messages per four-hour band."""
+    return activity.activity_by_daypart(read_source(spark, source_dir, "chat_messages"))
+
+
+def activity_in_hours(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Chat messages sent between 02:00:00 and 05:59:59."""
+    return activity.activity_in_hours(read_source(spark, source_dir, "chat_messages"))
