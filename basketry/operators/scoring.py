@@ -48,7 +48,8 @@ def round_double_half_up(x: Column, places: int = 4) -> Column:
 def store_review_mean(reviews: DataFrame) -> DataFrame:
     """Mean review score per store, imputed scores included, as a double."""
     return reviews.groupBy("store_id").agg(
-        (F.sum("review_score").cast("double") / F.count("review_score")).alias("avg_review_score"))
+        F.try_divide(F.sum("review_score").cast("double"), F.count("review_score").cast("double"))
+        .alias("avg_review_score"))
 
 
 def store_weekly_buyers(tx: DataFrame) -> DataFrame:
