@@ -132,17 +132,22 @@ def audit_null_keys(df: DataFrame, key: str) -> DataFrame:
     return df.where(F.col(key).isNull())
 
 
+def type_reviews(raw_review: DataFrame) -> DataFrame:
+    """Reviews with 64-bit ids and a DECIMAL(3,2) score; invalid text becomes NULL."""
+    return raw_review.select(
+        parse_id("transaction_id").alias("transaction_id"),
+        parse_id("store_id").alias("store_id"),
+        parse_decimal("review_score", 3, 2).alias("review_score"),
+    )
+
+
 def reconcile_review_stores(raw_review: DataFrame, tx: DataFrame) -> DataFrame:
     """Typed reviews whose store is the reviewed sale's store when that sale has one.
 
     Reviews without a typed transaction id cannot match a sale; they skip the
     join so that they do not pile up in the partition of the NULL key.
     """
-    typed = raw_review.select(
-        parse_id("transaction_id").alias("transaction_id"),
-        parse_id("store_id").alias("store_id"),
-        parse_decimal("review_score", 3, 2).alias("review_score"),
-    )
+    typed = type_reviews(raw_review)
     sale_store = (tx.where(F.col("transaction_id").isNotNull() & F.col("store_id").isNotNull())
                   .select("transaction_id", F.col("store_id").alias("_sale_store")))
     with_id = typed.where(F.col("transaction_id").isNotNull())

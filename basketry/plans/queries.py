@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.operators import activity, cleaning, reports, scoring, summaries
+from basketry.operators import activity, cleaning, profiles, quality, reports, scoring, sketches, summaries
 from basketry.operators import reviews as review_ops
 from basketry.sources.logs import ingest_review_log as parse_review_log
 from basketry.sources.logs import ingest_transaction_log as parse_transaction_log
@@ -321,3 +321,58 @@ def activity_by_daypart(spark: SparkSession, source_dir: str) -> DataFrame:
 def activity_in_hours(spark: SparkSession, source_dir: str) -> DataFrame:
     """Chat messages sent between 02:00:00 and 05:59:59."""
     return activity.activity_in_hours(read_source(spark, source_dir, "chat_messages"))
+
+
+# ---------------------------------------------------------------- end to end, profiles, quality, estimates
+
+def quarterly_unique_customers_from_logs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct buyers per quarter straight from the raw sales log: parse, type, repair,
+    re-key, date-key, then count, all on the caller's session."""
+    facts = cleaning.add_calendar_keys(cleaning.rekey_duplicates(cleaning.repair_timestamps(
+        cleaning.type_transactions(parse_transaction_log(read_source(spark, source_dir, "txn_log"))))))
+    return reports.label_quarters(summaries.quarterly_unique_customers_counts(facts))
+
+
+def chat_activity_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Chat messages per four-hour band (the listing of early-morning messages is
+    :func:`activity_in_hours`; :func:`basketry.plans.layers.publish_chat_activity` publishes both)."""
+    return activity_by_daypart(spark, source_dir)
+
+
+def customer_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per known customer: spend, purchases, first and last purchase, stores visited."""
+    return profiles.customer_profile(tx(spark, source_dir), clean_customers(spark, source_dir))
+
+
+def store_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per store row: name, head count, sales, revenue, buyers, review mean, score."""
+    facts, clean_reviews = _tx_and_reviews(spark, source_dir)
+    return profiles.store_scorecard(clean_stores(spark, source_dir), facts,
+                                    scoring.store_review_mean(clean_reviews),
+                                    scoring.store_score(facts, clean_reviews))
+
+
+def ingest_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row of data-quality counts for the sales and review logs."""
+    lines = read_source(spark, source_dir, "txn_log")
+    raw = parse_transaction_log(lines)
+    repaired = cleaning.repair_timestamps(cleaning.type_transactions(raw))
+    review_lines = read_source(spark, source_dir, "review_log")
+    facts = cleaning.add_calendar_keys(cleaning.rekey_duplicates(repaired))
+    return quality.ingest_quality_report(lines, raw, repaired, review_lines,
+                                         cleaning.type_reviews(parse_review_log(review_lines)), facts)
+
+
+def approx_unique_customers_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct buyers per week, month, quarter, year and overall."""
+    return sketches.approx_unique_customers_rollup(tx(spark, source_dir))
+
+
+def approx_store_product_reach(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct buyers per store and product."""
+    return sketches.approx_store_product_reach(tx(spark, source_dir))
+
+
+def heavy_hitter_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products with at least 1% of all sales."""
+    return sketches.heavy_hitter_products(tx(spark, source_dir))
