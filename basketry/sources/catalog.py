@@ -20,6 +20,27 @@ def ensure_database(spark: SparkSession, database: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}")
 
 
+# Lets a managed table be created where an earlier session left its files.
+_REUSE_LOCATION = "spark.sql.legacy.allowNonEmptyLocationInCTAS"
+
+
+def _save(spark: SparkSession, full_name: str, write) -> None:
+    """Run ``write``; when the catalog has forgotten the table but its folder remains
+    (a session-scoped catalog after a restart), replace the folder's content."""
+    if spark.catalog.tableExists(full_name):
+        write()
+        return
+    previous = spark.conf.get(_REUSE_LOCATION, None)
+    spark.conf.set(_REUSE_LOCATION, "true")
+    try:
+        write()
+    finally:
+        if previous is None:
+            spark.conf.unset(_REUSE_LOCATION)
+        else:
+            spark.conf.set(_REUSE_LOCATION, previous)
+
+
 def publish_table(df: DataFrame, database: str, name: str, fmt: str = "parquet",
                   single_file: bool = False) -> DataFrame:
     """Overwrite ``database.name`` with ``df`` and return the table read back by name.
@@ -30,7 +51,8 @@ def publish_table(df: DataFrame, database: str, name: str, fmt: str = "parquet",
     spark = df.sparkSession
     ensure_database(spark, database)
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").format(fmt).saveAsTable(f"{_quote(database)}.{_quote(name)}")
+    full = f"{_quote(database)}.{_quote(name)}"
+    _save(spark, full, lambda: out.write.mode("overwrite").format(fmt).saveAsTable(full))
     return read_table(spark, database, name)
 
 
@@ -45,9 +67,10 @@ def publish_partitioned(df: DataFrame, database: str, name: str, partition_by: l
     """
     spark = df.sparkSession
     ensure_database(spark, database)
-    (df.hint("rebalance", *partition_by)
-       .write.mode("overwrite").format(fmt).partitionBy(*partition_by)
-       .saveAsTable(f"{_quote(database)}.{_quote(name)}"))
+    full = f"{_quote(database)}.{_quote(name)}"
+    _save(spark, full, lambda: (df.hint("rebalance", *partition_by)
+                                .write.mode("overwrite").format(fmt).partitionBy(*partition_by)
+                                .saveAsTable(full)))
     return read_table(spark, database, name).select(*df.columns)
 
 
