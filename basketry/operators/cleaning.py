@@ -74,20 +74,23 @@ def rekey_duplicates(repaired_tx: DataFrame, key: str = "transaction_id",
     2. Each id's first row is a ``min(struct)`` aggregate -- partial, hence
        safe for an id that holds a large share of the rows -- joined back on
        the id, where adaptive execution splits a skewed key.
-    3. The marked rows are written once to the checkpoint folder; surplus
+    3. The collapsed rows are written once to the checkpoint folder; surplus
        copies are expanded and numbered in global order by
        :func:`number_in_order`.
     """
-    rows = repaired_tx.where(F.col("tran_dt").isNotNull()).select(key, *order)
-    salted = rows.withColumn("_split", F.spark_partition_id())
-    tuples = salted.groupBy(key, *order, "_split").agg(F.count(F.lit(1)).alias("_n"))
+    # The split index sits in the same projection as the repaired time: being
+    # non-deterministic, it stops the optimizer from pushing the filter below
+    # the projection, which would evaluate the whole parse and repair twice.
+    rows = (repaired_tx.select(key, *order, F.spark_partition_id().alias("_split"))
+            .where(F.col("tran_dt").isNotNull()))
+    # Written once: the keeper aggregate and everything after read this copy.
+    tuples = materialize(rows.groupBy(key, *order, "_split").agg(F.count(F.lit(1)).alias("_n")))
 
     firsts = tuples.groupBy(key).agg(F.min(F.struct(*order, "_split")).alias("_first"))
-
     marked = tuples.alias("t").join(firsts.alias("f"), F.col(f"t.{key}").eqNullSafe(F.col(f"f.{key}")))
     is_first = _null_safe_equal([F.col(f"t.{c}") for c in [*order, "_split"]],
                                 [F.col(f"f._first.{c}") for c in [*order, "_split"]])
-    # Written once: the keeper rows, the sort's sampling and the surplus all read this copy.
+    # Also written once: the keeper aggregate sorts, and four later steps read the marks.
     marked = materialize(marked.select(*[F.col(f"t.{c}") for c in [key, *order, "_split", "_n"]],
                                        is_first.cast("long").alias("_keep")))
 
