@@ -59,13 +59,17 @@ def _null_safe_equal(left: list[Column], right: list[Column]) -> Column:
 
 
 def rekey_duplicates(repaired_tx: DataFrame, key: str = "transaction_id",
-                     order: list[str] = REKEY_ORDER) -> DataFrame:
+                     order: list[str] = REKEY_ORDER, taken: DataFrame | None = None) -> DataFrame:
     """Give every sale a unique id without dropping a row.
 
     Rows sharing an id (NULL ids form one group) are ordered by ``order``,
     NULLs first; the first keeps the id. All other rows, ordered by old id
     and then the same order, get ``max(id) + 1, + 2, ...``.
 
+    ``taken`` (optional) holds ids already in use, such as a published fact
+    table: rows carrying one of them are all re-keyed, and new ids start
+    above its maximum too, so published ids never change.
+
     Plan, built for hot ids and repeated copies:
 
     1. Identical rows collapse to one row and a count per input partition
@@ -87,15 +91,21 @@ def rekey_duplicates(repaired_tx: DataFrame, key: str = "transaction_id",
     tuples = materialize(rows.groupBy(key, *order, "_split").agg(F.count(F.lit(1)).alias("_n")))
 
     firsts = tuples.groupBy(key).agg(F.min(F.struct(*order, "_split")).alias("_first"))
-    marked = tuples.alias("t").join(firsts.alias("f"), F.col(f"t.{key}").eqNullSafe(F.col(f"f.{key}")))
-    is_first = _null_safe_equal([F.col(f"t.{c}") for c in [*order, "_split"]],
-                                [F.col(f"f._first.{c}") for c in [*order, "_split"]])
+    max_id = tuples.agg(F.max(key).alias("_max_id"))
+    if taken is not None:
+        used = taken.select(F.col(key).alias("_used"), F.lit(True).alias("_is_used")).distinct()
+        firsts = (firsts.join(used, F.col(key).eqNullSafe(F.col("_used")), "left")
+                  .where(F.col("_is_used").isNull()).drop("_used", "_is_used"))
+        max_id = (max_id.crossJoin(taken.agg(F.max(key).alias("_taken_max")))
+                  .select(F.greatest("_max_id", "_taken_max").alias("_max_id")))
+    marked = tuples.alias("t").join(firsts.alias("f"), F.col(f"t.{key}").eqNullSafe(F.col(f"f.{key}")), "left")
+    is_first = F.col("f._first").isNotNull() & _null_safe_equal(
+        [F.col(f"t.{c}") for c in [*order, "_split"]], [F.col(f"f._first.{c}") for c in [*order, "_split"]])
     # Also written once: the keeper aggregate sorts, and four later steps read the marks.
     marked = materialize(marked.select(*[F.col(f"t.{c}") for c in [key, *order, "_split", "_n"]],
                                        is_first.cast("long").alias("_keep")))
 
     keepers = marked.where(F.col("_keep") == 1).select(key, *order)
-    max_id = keepers.agg(F.max(key).alias("_max_id"))
 
     surplus = (marked.where(F.col("_n") > F.col("_keep"))
                .select(key, *order, "_split",
