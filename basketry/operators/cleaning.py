@@ -78,7 +78,7 @@ def rekey_duplicates(repaired_tx: DataFrame, key: str = "transaction_id",
     2. Each id's first row is a ``min(struct)`` aggregate -- partial, hence
        safe for an id that holds a large share of the rows -- joined back on
        the id, where adaptive execution splits a skewed key.
-    3. The collapsed rows are written once to the checkpoint folder; surplus
+    3. The marked rows are written once to the checkpoint folder; surplus
        copies are expanded and numbered in global order by
        :func:`number_in_order`.
     """
@@ -87,17 +87,19 @@ def rekey_duplicates(repaired_tx: DataFrame, key: str = "transaction_id",
     # the projection, which would evaluate the whole parse and repair twice.
     rows = (repaired_tx.select(key, *order, F.spark_partition_id().alias("_split"))
             .where(F.col("tran_dt").isNotNull()))
-    # Written once: the keeper aggregate and everything after read this copy.
-    tuples = materialize(rows.groupBy(key, *order, "_split").agg(F.count(F.lit(1)).alias("_n")))
-
-    firsts = tuples.groupBy(key).agg(F.min(F.struct(*order, "_split")).alias("_first"))
-    max_id = tuples.agg(F.max(key).alias("_max_id"))
+    tuples = rows.groupBy(key, *order, "_split").agg(F.count(F.lit(1)).alias("_n"))
+
+    # The count rides along in the keeper struct (it cannot change the minimum,
+    # the fields before it being unique per row). Referring to it keeps the
+    # optimizer from folding this aggregate into the one below, so both
+    # branches share one exchange and the log is parsed once.
+    firsts = tuples.groupBy(key).agg(F.min(F.struct(*order, "_split", "_n")).alias("_first"))
+    taken_max = None
     if taken is not None:
         used = taken.select(F.col(key).alias("_used"), F.lit(True).alias("_is_used")).distinct()
         firsts = (firsts.join(used, F.col(key).eqNullSafe(F.col("_used")), "left")
                   .where(F.col("_is_used").isNull()).drop("_used", "_is_used"))
-        max_id = (max_id.crossJoin(taken.agg(F.max(key).alias("_taken_max")))
-                  .select(F.greatest("_max_id", "_taken_max").alias("_max_id")))
+        taken_max = taken.agg(F.max(key).alias("_taken_max"))
     marked = tuples.alias("t").join(firsts.alias("f"), F.col(f"t.{key}").eqNullSafe(F.col(f"f.{key}")), "left")
     is_first = F.col("f._first").isNotNull() & _null_safe_equal(
         [F.col(f"t.{c}") for c in [*order, "_split"]], [F.col(f"f._first.{c}") for c in [*order, "_split"]])
@@ -106,6 +108,9 @@ def rekey_duplicates(repaired_tx: DataFrame, key: str = "transaction_id",
                                        is_first.cast("long").alias("_keep")))
 
     keepers = marked.where(F.col("_keep") == 1).select(key, *order)
+    max_id = marked.agg(F.max(key).alias("_max_id"))
+    if taken_max is not None:
+        max_id = max_id.crossJoin(taken_max).select(F.greatest("_max_id", "_taken_max").alias("_max_id"))
 
     surplus = (marked.where(F.col("_n") > F.col("_keep"))
                .select(key, *order, "_split",

@@ -18,13 +18,23 @@ from basketry.session import materialize
 # monotonically_increasing_id() keeps the partition index above this bit.
 _PARTITION_SHIFT = 33
 
+# Up to this many rows, one task numbers them with an ordered window; the
+# count is measured first, so the single task's input has a proven bound.
+SINGLE_TASK_LIMIT = 1_000_000
 
-def number_in_order(df: DataFrame, order_by: list[Column], name: str = "row_number") -> DataFrame:
+
+def number_in_order(df: DataFrame, order_by: list[Column], name: str = "row_number",
+                    single_task_limit: int = SINGLE_TASK_LIMIT) -> DataFrame:
     """Add ``name``: 1, 2, ... in the order of ``order_by``.
 
     The order keys should make rows distinct (add tie-breakers); equal keys
-    receive consecutive numbers in an arbitrary order.
+    receive consecutive numbers in an arbitrary order. ``df`` should be
+    cheap to read twice (a checkpointed or stored table): its size is
+    measured first, and only a set of at most ``single_task_limit`` rows is
+    numbered by a single ordered window.
     """
+    if df.count() <= single_task_limit:
+        return df.withColumn(name, F.row_number().over(Window.orderBy(*order_by)).cast("long"))
     ordered = materialize(df.orderBy(*order_by))
     with_pos = ordered.withColumn("_mid", F.monotonically_increasing_id())
     with_pos = with_pos.select(
