@@ -20,25 +20,27 @@ def ensure_database(spark: SparkSession, database: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}")
 
 
-# Lets a managed table be created where an earlier session left its files.
-_REUSE_LOCATION = "spark.sql.legacy.allowNonEmptyLocationInCTAS"
-
-
-def _save(spark: SparkSession, full_name: str, write) -> None:
-    """Run ``write``; when the catalog has forgotten the table but its folder remains
-    (a session-scoped catalog after a restart), replace the folder's content."""
-    if spark.catalog.tableExists(full_name):
-        write()
-        return
-    previous = spark.conf.get(_REUSE_LOCATION, None)
-    spark.conf.set(_REUSE_LOCATION, "true")
+def _database_location(spark: SparkSession, database: str) -> str:
+    rows = spark.sql(f"DESCRIBE DATABASE {_quote(database)}").collect()
+    return next(r[1] for r in rows if r[0].lower() == "location").rstrip("/")
+
+
+def _save(spark: SparkSession, database: str, name: str, write) -> None:
+    """Run ``write(path)`` with no path; if an earlier session's catalog is gone but the
+    table's folder remains, write the table at that folder, replacing its content."""
     try:
-        write()
-    finally:
-        if previous is None:
-            spark.conf.unset(_REUSE_LOCATION)
-        else:
-            spark.conf.set(_REUSE_LOCATION, previous)
+        write(None)
+    except Exception as error:
+        if "LOCATION_ALREADY_EXISTS" not in str(error):
+            raise
+        write(f"{_database_location(spark, database)}/{name.lower()}")
+
+
+def _writer(df: DataFrame, fmt: str, path: str | None, partition_by: list[str] | None = None):
+    w = df.write.mode("overwrite").format(fmt)
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    return w.option("path", path) if path else w
 
 
 def publish_table(df: DataFrame, database: str, name: str, fmt: str = "parquet",
@@ -52,7 +54,7 @@ def publish_table(df: DataFrame, database: str, name: str, fmt: str = "parquet",
     ensure_database(spark, database)
     out = df.coalesce(1) if single_file else df
     full = f"{_quote(database)}.{_quote(name)}"
-    _save(spark, full, lambda: out.write.mode("overwrite").format(fmt).saveAsTable(full))
+    _save(spark, database, name, lambda path: _writer(out, fmt, path).saveAsTable(full))
     return read_table(spark, database, name)
 
 
@@ -68,9 +70,8 @@ def publish_partitioned(df: DataFrame, database: str, name: str, partition_by: l
     spark = df.sparkSession
     ensure_database(spark, database)
     full = f"{_quote(database)}.{_quote(name)}"
-    _save(spark, full, lambda: (df.hint("rebalance", *partition_by)
-                                .write.mode("overwrite").format(fmt).partitionBy(*partition_by)
-                                .saveAsTable(full)))
+    balanced = df.hint("rebalance", *partition_by)
+    _save(spark, database, name, lambda path: _writer(balanced, fmt, path, partition_by).saveAsTable(full))
     return read_table(spark, database, name).select(*df.columns)
 
 
