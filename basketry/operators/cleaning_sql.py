@@ -10,7 +10,8 @@ an independent second reading of what the operators compute.
 """
 
 
-def _json_field(key: str) -> str:
+def json_field_sql(key: str) -> str:
+    """One top-level field of the JSON ``line`` as text, bare numbers kept as written."""
     number = r"""regexp_extract(line, '"%s"\s*:\s*(-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?)\s*[,}]', 1)""" % key
     value = f"json_extract_string(line, '$.{key}')"
     return (f"CASE WHEN json_valid(line) AND json_type(line) = 'OBJECT' AND {value} IS NOT NULL "
@@ -33,7 +34,7 @@ _ORDER = "tran_dt NULLS FIRST, customer_id NULLS FIRST, store_id NULLS FIRST, pr
 
 CLEAN_LAYER_CTES = f"""
 raw_tx AS (
-  SELECT {', '.join(_json_field(k) for k in _TX_KEYS)} FROM txn_log
+  SELECT {', '.join(json_field_sql(k) for k in _TX_KEYS)} FROM txn_log
 ),
 typed AS (
   SELECT {_id('transaction_id')} AS transaction_id, {_id('customer_id')} AS customer_id,
@@ -88,7 +89,7 @@ customers AS (
 ),
 stores AS (SELECT store_id, store_name, employee_number FROM outlets),
 raw_review AS (
-  SELECT {', '.join(_json_field(k) for k in _REVIEW_KEYS)} FROM review_log
+  SELECT {', '.join(json_field_sql(k) for k in _REVIEW_KEYS)} FROM review_log
 ),
 typed_review AS (
   SELECT {_id('transaction_id')} AS transaction_id, {_id('store_id')} AS store_id,

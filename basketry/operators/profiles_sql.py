@@ -1,7 +1,7 @@
-"""Reference SQL (DuckDB dialect) for customer profiles, store scorecards and the ingest quality report."""
+"""Reference SQL (DuckDB dialect) for customer profiles, store scorecards and the log quality reports."""
 
 from basketry.operators.summaries_sql import SUMMARY_CTES
-from basketry.operators.cleaning_sql import CLEAN_LAYER_CTES
+from basketry.operators.cleaning_sql import CLEAN_LAYER_CTES, json_field_sql
 
 _WITH = "WITH " + CLEAN_LAYER_CTES + "," + SUMMARY_CTES
 
@@ -38,3 +38,27 @@ SELECT
   (SELECT count(*) FROM typed_review r JOIN tx t ON t.transaction_id = r.transaction_id
      WHERE t.store_id IS NOT NULL AND (r.store_id IS NULL OR r.store_id <> t.store_id)) AS store_overridden,
   (SELECT count(*) FROM typed_review WHERE review_score IS NULL) AS blank_scores"""
+
+LATE_ARRIVAL_REPORT_SQL = f"""
+WITH raw AS (SELECT arrived, {json_field_sql('date')}, {json_field_sql('time')} FROM txn_log),
+parts AS (
+  SELECT arrived,
+    regexp_full_match(date, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}')
+      AND regexp_full_match(time, '[0-9]{{1,2}}:[0-9]{{1,2}}(:[0-9]{{1,2}})?') AS well_formed,
+    TRY_CAST(split_part(time, ':', 1) AS INT) AS hh, TRY_CAST(split_part(time, ':', 2) AS INT) AS mi,
+    coalesce(TRY_CAST(nullif(split_part(time, ':', 3), '') AS INT), 0) AS ss,
+    TRY_CAST(printf('%04d-%02d-%02d', TRY_CAST(split_part(date, '-', 1) AS INT),
+                    TRY_CAST(split_part(date, '-', 2) AS INT), TRY_CAST(split_part(date, '-', 3) AS INT)) AS DATE) AS dd
+  FROM raw
+),
+dated AS (
+  SELECT arrived, CAST(dd AS TIMESTAMP) + to_days(hh // 24) + to_hours(hh % 24) + to_minutes(mi) + to_seconds(ss) AS tran_dt
+  FROM parts WHERE well_formed AND hh <= 47 AND mi <= 59 AND ss <= 59 AND dd IS NOT NULL
+),
+lags AS (
+  SELECT tran_dt, date_diff('day', CAST(tran_dt AS DATE), CAST(timezone('UTC', arrived) AS DATE)) AS lag FROM dated
+)
+SELECT CAST(year(tran_dt) AS INT) AS tran_year, CAST(month(tran_dt) AS INT) AS tran_month, count(*) AS lines,
+       count(*) FILTER (WHERE lag >= 1) AS late_lines, count(*) FILTER (WHERE lag >= 7) AS week_late_lines,
+       CAST(max(lag) AS INT) AS max_lag_days
+FROM lags GROUP BY ALL"""

@@ -1,10 +1,11 @@
-"""Data-quality counts of one load of the sales and review logs."""
+"""Data-quality counts of the sales and review logs: a load's defects and late arrivals."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketry.functions.timestamps import repair_timestamp
 from basketry.sources.logs import TRANSACTION_KEYS
 
 
@@ -46,3 +47,24 @@ def ingest_quality_report(raw_lines: DataFrame, raw_tx: DataFrame, repaired_tx:
     return out.select(*[F.col(c).cast("long") for c in
                         ["raw_lines", "broken_lines", "rejected", "rekeyed", "hour_rollover", "review_lines",
                          "orphan_reviews", "store_overridden", "blank_scores"]])
+
+
+def late_arrival_report(raw_tx_with_arrival: DataFrame, week_days: int = 7) -> DataFrame:
+    """Per sale month: repaired sales-log lines, those that arrived on a later day than
+    the sale, those a week or more late, and the largest lag in days.
+
+    ``raw_tx_with_arrival`` holds raw transactions with the log's ``arrived``
+    instant. The arrival day is its UTC date, so the session time zone does
+    not move it; the sale day is the repaired wall-clock date.
+    """
+    sale_time = repair_timestamp("date", "time")
+    arrival_day = F.date_from_unix_date(F.floor(F.unix_seconds("arrived") / 86400).cast("int"))
+    dated = (raw_tx_with_arrival.select(sale_time.alias("_dt"), "arrived")
+             .where(F.col("_dt").isNotNull())
+             .select(F.year("_dt").alias("tran_year"), F.month("_dt").alias("tran_month"),
+                     F.datediff(arrival_day, F.to_date("_dt")).alias("_lag")))
+    return dated.groupBy("tran_year", "tran_month").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count(F.when(F.col("_lag") >= 1, F.lit(1))).alias("late_lines"),
+        F.count(F.when(F.col("_lag") >= week_days, F.lit(1))).alias("week_late_lines"),
+        F.max("_lag").cast("int").alias("max_lag_days"))

@@ -376,3 +376,9 @@ def approx_store_product_reach(spark: SparkSession, source_dir: str) -> DataFram
 def heavy_hitter_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """Products with at least 1% of all sales."""
     return sketches.heavy_hitter_products(tx(spark, source_dir))
+
+
+def late_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per sale month, sales-log lines that arrived a day or a week or more after the sale."""
+    lines = read_source(spark, source_dir, "txn_log")
+    return quality.late_arrival_report(parse_transaction_log(lines, keep=["arrived"]))

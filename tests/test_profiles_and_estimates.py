@@ -14,6 +14,7 @@ CASES = [
     ("ingest_quality_report", profiles_sql.INGEST_QUALITY_REPORT_SQL),
     ("quarterly_unique_customers_from_logs", summaries_sql.QUARTERLY_UNIQUE_CUSTOMERS_SQL),
     ("chat_activity_report", summaries_sql.ACTIVITY_BY_DAYPART_SQL),
+    ("late_arrival_report", profiles_sql.LATE_ARRIVAL_REPORT_SQL),
 ]
 
 
