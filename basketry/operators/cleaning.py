@@ -4,8 +4,9 @@ Chain for sales: raw transactions -> :func:`type_transactions` ->
 :func:`repair_timestamps` -> (:func:`transaction_rejects` | :func:`rekey_duplicates`)
 -> :func:`add_calendar_keys`, giving the fact table ``tx``. Reviews are typed,
 re-stored by their sale and imputed. All functions are lazy except
-:func:`rekey_duplicates`, which writes one sorted intermediate to the
-checkpoint folder to number surplus rows in a fixed global order.
+:func:`rekey_duplicates`, which writes its marked rows (and, for a large
+surplus, one sorted copy of it) to the checkpoint folder, so surplus rows
+are numbered in one fixed global order.
 """
 
 from __future__ import annotations
