@@ -9,6 +9,7 @@ table with the row count read back from it.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from basketry.operators import activity, cleaning, reports, scoring, summaries
 from basketry.operators import reviews as review_ops
-from basketry.sources.catalog import publish_partitioned, publish_table, read_table
+from basketry.sources.catalog import ensure_database, publish_partitioned, publish_table, read_table
 from basketry.sources.jdbc import export_database_jdbc, snapshot_to_raw
 from basketry.sources.logs import ingest_review_log, ingest_transaction_log
 from basketry.sources.tables import read_source
@@ -46,6 +47,26 @@ def _count(df: DataFrame) -> int:
     return df.count()
 
 
+# Independent tables of a layer are written by this many concurrent Spark jobs.
+PARALLEL_WRITES = 4
+
+
+def _publish_all(jobs: list[tuple[str, object]], parallel: int) -> list[tuple[str, int]]:
+    """Run ``(name, publish)`` pairs, ``publish()`` returning the table read back; keep the order.
+
+    The tables of a layer do not depend on each other, so several small jobs
+    share the cluster instead of waiting on one another's scheduling.
+    """
+    def run(job):
+        name, publish = job
+        return name, _count(publish())
+
+    if parallel <= 1:
+        return [run(j) for j in jobs]
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        return list(pool.map(run, jobs))
+
+
 # ---------------------------------------------------------------- raw
 
 def load_raw_layer(spark: SparkSession, source_dir: str, wh: Warehouse = DEFAULT) -> DataFrame:
@@ -127,22 +148,24 @@ def summary_tables(tx: DataFrame, customers: DataFrame, stores: DataFrame, revie
 PARTITIONED_BY_GID = {"customer_segments", "customer_month_spend"}
 
 
-def build_summary_layer(spark: SparkSession, wh: Warehouse = DEFAULT) -> DataFrame:
-    """Compute every summary from the clean layer and publish it in the summary database."""
+def build_summary_layer(spark: SparkSession, wh: Warehouse = DEFAULT, parallel: int = PARALLEL_WRITES) -> DataFrame:
+    """Compute every summary from the clean layer and publish it in the summary database.
+
+    The calendar is published first, since several summaries fill gaps from it.
+    """
     tx = read_table(spark, wh.clean, "transaction")
     calendar = publish_table(summaries.calendar_spine(tx), wh.summary, "calendar_spine")
+    ensure_database(spark, wh.summary)
     tables = summary_tables(tx, read_table(spark, wh.clean, "customer"), read_table(spark, wh.clean, "store"),
                             read_table(spark, wh.clean, "review"), calendar)
-    counts = [("calendar_spine", _count(calendar))]
-    for name, df in tables.items():
-        if name == "calendar_spine":
-            continue
+
+    def publisher(name: str, df: DataFrame):
         if name in PARTITIONED_BY_GID:
-            published = publish_partitioned(df, wh.summary, name, ["gid"])
-        else:
-            published = publish_table(df, wh.summary, name)
-        counts.append((name, _count(published)))
-    return _manifest(spark, counts)
+            return lambda: publish_partitioned(df, wh.summary, name, ["gid"])
+        return lambda: publish_table(df, wh.summary, name)
+
+    jobs = [(name, publisher(name, df)) for name, df in tables.items() if name != "calendar_spine"]
+    return _manifest(spark, [("calendar_spine", _count(calendar))] + _publish_all(jobs, parallel))
 
 
 # ---------------------------------------------------------------- report
@@ -173,12 +196,12 @@ def report_tables(spark: SparkSession, wh: Warehouse = DEFAULT) -> dict[str, Dat
     }
 
 
-def build_report_layer(spark: SparkSession, wh: Warehouse = DEFAULT) -> DataFrame:
+def build_report_layer(spark: SparkSession, wh: Warehouse = DEFAULT, parallel: int = PARALLEL_WRITES) -> DataFrame:
     """Publish every report in the report database; each is small and written as one file."""
-    counts = []
-    for name, df in report_tables(spark, wh).items():
-        counts.append((name, _count(publish_table(df, wh.report, name, single_file=True))))
-    return _manifest(spark, counts)
+    ensure_database(spark, wh.report)
+    jobs = [(name, (lambda n, d: lambda: publish_table(d, wh.report, n, single_file=True))(name, df))
+            for name, df in report_tables(spark, wh).items()]
+    return _manifest(spark, _publish_all(jobs, parallel))
 
 
 def publish_chat_activity(spark: SparkSession, source_dir: str, wh: Warehouse = DEFAULT) -> DataFrame:
