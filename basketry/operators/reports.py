@@ -1,10 +1,10 @@
 """Report cuts: ranked lists and one-row KPI tables from the summaries.
 
 Rankings are dense and descending, so ties share a rank and a "top n" can
-hold more than n rows. A top-n rank over a window with no partition is
-planned by Spark as a per-partition limit followed by a small final rank,
-so only candidate rows reach the last task. The uncapped product ranking
-uses :func:`dense_rank_desc`, which ranks distinct values in parallel.
+hold more than n rows. Both rankers work on distinct values: a top n
+broadcasts the n best values back to the rows, and the uncapped product
+ranking numbers every distinct value in parallel, so no ranking funnels
+the rows through one task.
 """
 
 from __future__ import annotations
@@ -26,10 +26,23 @@ KPI_STORE_IDS = [1, 2, 3]
 
 
 def top_dense(df: DataFrame, value: str, n: int | None, rank_name: str = "rnk") -> DataFrame:
-    """Rows whose dense rank by ``value`` (descending, NULL last) is at most ``n``."""
-    w = Window.orderBy(F.col(value).desc_nulls_last())
-    ranked = df.withColumn(rank_name, F.dense_rank().over(w).cast("int"))
-    return ranked if n is None else ranked.where(F.col(rank_name) <= n)
+    """Rows whose dense rank by ``value`` (descending, NULL last) is at most ``n``.
+
+    A dense rank depends only on the distinct values, so the top ``n``
+    distinct values are found first (a partially aggregated distinct, then a
+    per-partition top-n merge), ranked among themselves, and broadcast --
+    ``n`` rows -- to mark the matching rows. However many rows tie, none of
+    them has to pass through one task. Without ``n`` every row is ranked by
+    :func:`dense_rank_desc`.
+    """
+    if n is None:
+        return dense_rank_desc(df, value, rank_name)
+    top_values = (df.select(F.col(value).alias("_v")).distinct()
+                  .orderBy(F.col("_v").desc_nulls_last()).limit(n))
+    ranked_values = top_values.select("_v", F.row_number().over(Window.orderBy(F.col("_v").desc_nulls_last()))
+                                      .cast("int").alias(rank_name))
+    return (df.join(F.broadcast(ranked_values), F.col(value).eqNullSafe(F.col("_v")))
+            .drop("_v"))
 
 
 def dense_rank_desc(df: DataFrame, value: str, rank_name: str = "rnk") -> DataFrame:
