@@ -24,16 +24,18 @@ SINGLE_TASK_LIMIT = 1_000_000
 
 
 def number_in_order(df: DataFrame, order_by: list[Column], name: str = "row_number",
-                    single_task_limit: int = SINGLE_TASK_LIMIT) -> DataFrame:
+                    single_task_limit: int | None = None) -> DataFrame:
     """Add ``name``: 1, 2, ... in the order of ``order_by``.
 
     The order keys should make rows distinct (add tie-breakers); equal keys
     receive consecutive numbers in an arbitrary order. ``df`` should be
     cheap to read twice (a checkpointed or stored table): its size is
     measured first, and only a set of at most ``single_task_limit`` rows is
-    numbered by a single ordered window.
+    numbered by a single ordered window (``None`` means
+    :data:`SINGLE_TASK_LIMIT`).
     """
-    if df.count() <= single_task_limit:
+    limit = SINGLE_TASK_LIMIT if single_task_limit is None else single_task_limit
+    if df.count() <= limit:
         return df.withColumn(name, F.row_number().over(Window.orderBy(*order_by)).cast("long"))
     ordered = materialize(df.orderBy(*order_by))
     with_pos = ordered.withColumn("_mid", F.monotonically_increasing_id())
