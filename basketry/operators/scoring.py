@@ -86,6 +86,46 @@ def store_new_customers(tx: DataFrame) -> DataFrame:
     return monthly.groupBy("store_id").agg(F.avg("_new").cast("double").alias("avg_month_add_customer_cnt"))
 
 
+def store_customer_churn(tx: DataFrame) -> DataFrame:
+    """Per store and quarter: customers who bought there, and how many came back the next quarter.
+
+    A customer active in a store in one calendar quarter is retained when
+    they buy in the same store in the following quarter, else churned. The
+    last quarter with any sale has no following quarter and is left out.
+
+    Each sale stands for its own quarter and, shifted back by one, for the
+    quarter before; one aggregation over (store, customer, quarter) then
+    marks both facts. It combines on every task, so it shuffles at most
+    two rows per pair and quarter, and no join or one-task step is needed.
+    """
+    quarter_index = F.col("tran_year") * 4 + F.col("tran_quarter") - 1
+    keyed = (tx.where(F.col("store_id").isNotNull() & F.col("customer_id").isNotNull()
+                      & F.col("tran_year").isNotNull() & F.col("tran_quarter").isNotNull())
+             .select("store_id", "customer_id", quarter_index.alias("_q")))
+    marks = keyed.select("store_id", "customer_id",
+                         F.explode(F.array(F.struct(F.col("_q").alias("q"), F.lit(1).alias("self")),
+                                           F.struct((F.col("_q") - 1).alias("q"), F.lit(0).alias("self"))))
+                         .alias("_m"))
+    pairs = (marks.groupBy("store_id", "customer_id", F.col("_m.q").alias("_q"))
+             .agg(F.max("_m.self").alias("_active"), F.min("_m.self").alias("_back")))
+    last = keyed.agg(F.max("_q").alias("_last"))
+    active = (pairs.where(F.col("_active") == 1).crossJoin(F.broadcast(last))
+              .where(F.col("_q") < F.col("_last")))
+    counts = active.groupBy("store_id", "_q").agg(
+        F.count(F.lit(1)).alias("active_customers"),
+        F.count(F.when(F.col("_back") == 0, True)).alias("retained_customers"))
+    churned = F.col("active_customers") - F.col("retained_customers")
+    return counts.select(
+        "store_id",
+        F.floor(F.col("_q") / 4).cast("int").alias("tran_year"),
+        (F.col("_q") % 4 + 1).cast("int").alias("tran_quarter"),
+        "active_customers",
+        "retained_customers",
+        churned.alias("churned_customers"),
+        round_double_half_up(churned.cast("double") / F.col("active_customers")).alias("churn_rate"),
+    )
+
+
 def _weighted_score(features: DataFrame, weights: dict[str, float], round_each: bool) -> Column:
     """Sum of ``weight * feature / max(feature)``; expects ``_max_<feature>`` columns."""
     total = None

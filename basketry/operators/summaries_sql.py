@@ -146,6 +146,21 @@ store_new_customers AS (
   SELECT store_id, CAST(avg(c) AS DOUBLE) AS avg_month_add_customer_cnt
   FROM (SELECT store_id, tran_year, tran_month, count(*) AS c FROM first_purchases GROUP BY ALL) GROUP BY store_id
 ),
+store_quarter_buyers AS (
+  SELECT DISTINCT store_id, customer_id, tran_year * 4 + tran_quarter - 1 AS q
+  FROM tx WHERE store_id IS NOT NULL AND customer_id IS NOT NULL AND tran_year IS NOT NULL AND tran_quarter IS NOT NULL
+),
+store_customer_churn AS (
+  SELECT a.store_id, CAST(a.q // 4 AS INT) AS tran_year, CAST(a.q % 4 + 1 AS INT) AS tran_quarter,
+         count(*) AS active_customers, count(n.customer_id) AS retained_customers,
+         count(*) - count(n.customer_id) AS churned_customers,
+         {_r4('CAST(count(*) - count(n.customer_id) AS DOUBLE) / count(*)')} AS churn_rate
+  FROM store_quarter_buyers a
+  LEFT JOIN store_quarter_buyers n
+    ON n.store_id = a.store_id AND n.customer_id = a.customer_id AND n.q = a.q + 1
+  WHERE a.q < (SELECT max(q) FROM store_quarter_buyers)
+  GROUP BY a.store_id, a.q
+),
 store_features AS (
   SELECT b.store_id, b.revenue, b.buyers, w.week_avg_uq_cnt, n.avg_month_add_customer_cnt, r.avg_review_score,
          t.week_top3_count
@@ -246,6 +261,7 @@ STORE_REVIEW_MEAN_SQL = _select("store_review_mean")
 STORE_WEEKLY_BUYERS_SQL = _select("store_weekly_buyers")
 STORE_WEEKLY_TOP3_SQL = _select("store_weekly_top3")
 STORE_NEW_CUSTOMERS_SQL = _select("store_new_customers")
+STORE_CUSTOMER_CHURN_SQL = _select("store_customer_churn")
 STORE_SCORE_SQL = _select("store_score")
 STORE_CUSTOMER_MONTHLY_SQL = _select("store_customer_monthly")
 STORE_CUSTOMER_RECENCY_SQL = _select("store_customer_recency")

@@ -180,6 +180,11 @@ def store_new_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     return scoring.store_new_customers(tx(spark, source_dir))
 
 
+def store_customer_churn(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quarterly active, retained and churned customers per store."""
+    return scoring.store_customer_churn(tx(spark, source_dir))
+
+
 def _tx_and_reviews(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
     facts = tx(spark, source_dir)
     clean_reviews = cleaning.impute_review_scores(

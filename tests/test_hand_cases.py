@@ -228,3 +228,20 @@ def test_daypart_bands(spark):
     got = {r["time_slot"]: r["chat_count"] for r in activity.activity_by_daypart(df).collect()}
     assert got == {"02-06": 2, "22-02": 5}
     assert activity.activity_in_hours(df).count() == 2
+
+
+def test_churn_across_year_end_gaps_and_null_keys(spark):
+    p = Decimal("1.00")
+    rows = [(1, 10, 1, p, "a", _ts("2018-11-02T10:00:00")), (2, 10, 1, p, "a", _ts("2018-12-20T10:00:00")),
+            (3, 10, 1, p, "a", _ts("2019-01-03T10:00:00")),  # customer 10 stays from Q4 2018 into Q1 2019
+            (4, 11, 1, p, "a", _ts("2018-10-05T10:00:00")),  # customer 11 skips Q1 2019, returns in Q2
+            (5, 11, 1, p, "a", _ts("2019-05-05T10:00:00")),
+            (6, 12, 2, p, "a", _ts("2018-10-05T10:00:00")),  # bought in store 2, then only in store 1
+            (7, 12, 1, p, "a", _ts("2019-02-05T10:00:00")),
+            (8, None, 1, p, "a", _ts("2019-02-05T10:00:00")), (9, 13, None, p, "a", _ts("2019-02-05T10:00:00")),
+            (10, 13, 1, p, "a", None)]
+    got = {(r["store_id"], r["tran_year"], r["tran_quarter"]):
+           (r["active_customers"], r["retained_customers"], r["churned_customers"], r["churn_rate"])
+           for r in scoring.store_customer_churn(_tx(spark, rows)).collect()}
+    # Q2 2019 is the latest quarter and has no following quarter.
+    assert got == {(1, 2018, 4): (2, 1, 1, 0.5), (2, 2018, 4): (1, 0, 1, 1.0), (1, 2019, 1): (2, 0, 2, 1.0)}
