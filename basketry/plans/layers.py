@@ -133,6 +133,7 @@ def summary_tables(tx: DataFrame, customers: DataFrame, stores: DataFrame, revie
         "store_weekly_buyers": scoring.store_weekly_buyers(tx),
         "store_weekly_top3": scoring.store_weekly_top3(tx),
         "store_new_customers": scoring.store_new_customers(tx),
+        "store_customer_churn": scoring.store_customer_churn(tx),
         "store_score": scoring.store_score(tx, reviews),
         "store_customer_monthly": scoring.store_customer_monthly(tx),
         "store_customer_recency": scoring.store_customer_recency(tx),

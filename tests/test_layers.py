@@ -35,7 +35,7 @@ def test_clean_layer_law(spark, warehouse):
 def test_layer_counts_equal_standalone_queries(spark, warehouse):
     _, source, manifest = warehouse
     for name in ["sales_time_rollup", "store_score", "loyalty_score", "favourite_stores", "product_revenue_rank",
-                 "store_month_over_month", "top_stores"]:
+                 "store_month_over_month", "top_stores", "store_customer_churn"]:
         layer = "report" if ("report", name) in manifest else "summary"
         assert manifest[(layer, name)] == getattr(queries, name)(spark, source).count(), name
 
