@@ -20,6 +20,20 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # A bare JSON number as it appears in the text, used to keep its literal form.
 JSON_NUMBER = r"(-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?)"
 
+
+# What may stand inside an object that holds no other: anything but braces, and strings with any content.
+_OBJECT_BODY = r'(?:[^{}"]++|"(?:[^"\\]++|\\.)*+")*+'
+
+# An innermost object that is a value, after the character and blanks before it.
+INNER_OBJECT = r"([:,\[]\s*)\{" + _OBJECT_BODY + r"\}"
+
+# A text that is one object with no other in it.
+ONE_OBJECT = r"^\{" + _OBJECT_BODY + r"\}\z"
+
+# Objects within objects are looked through to this depth.
+MAX_NESTING = 8
+
+
 def parse_id(text: Column | str) -> Column:
     """Text to BIGINT: trimmed sign-and-digits that fit 64 bits, else NULL."""
     t = F.trim(F.col(text) if isinstance(text, str) else text)
@@ -63,8 +77,17 @@ def select_json_fields(df: DataFrame, line: str, keys: list[str], keep: list[str
     keep = keep or []
     tmp = [f"_json_{i}" for i in range(len(keys))]
     parsed = df.select(F.col(line), *keep, F.json_tuple(F.col(line), *keys).alias(*tmp))
-    text = F.col(line)
-    is_object = F.ltrim(text).startswith("{") & F.rtrim(text).endswith("}")
+    text = F.btrim(F.col(line), F.lit(" \t\r\n"))
+    is_object = text.startswith("{") & text.endswith("}")
+    # Keys of inner objects must not be taken for the line's own. Few lines have any.
+    flat = text
+    for _ in range(MAX_NESTING):
+        flat = F.regexp_replace(flat, INNER_OBJECT, "$1null")
+    has_more = F.length(text) - F.length(F.replace(text, F.lit("{"))) > 1
+    parsed = parsed.select("*", F.when(has_more, flat).otherwise(text).alias("_flat"), has_more.alias("_more"),
+                           is_object.alias("_object"))
+    text = F.col("_flat")
+    is_object = F.col("_object") & (~F.col("_more") | text.rlike(ONE_OBJECT))
     out = []
     for key, name in zip(keys, tmp):
         value = F.col(name)

@@ -11,10 +11,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Date text: four-digit year, 1-2 digit month and day.
-DATE_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$"
+DATE_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})\z"
 
 # Time text: H:M or H:M:S with 1-2 digits each.
-TIME_PATTERN = r"^([0-9]{1,2}):([0-9]{1,2})(:([0-9]{1,2}))?$"
+TIME_PATTERN = r"^([0-9]{1,2}):([0-9]{1,2})(:([0-9]{1,2}))?\z"
 
 # Hours 24-47 belong to the next day (sales after midnight booked on the day before).
 MAX_HOUR = 47

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The only accepted time format: yyyy-MM-dd HH:mm:ss.
-TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 # Four-hour bands by first hour; hours 22, 23, 0 and 1, and unreadable times, fall in '22-02'.
 DAYPART_BANDS = [(2, "02-06"), (6, "06-10"), (10, "10-14"), (14, "14-18"), (18, "18-22")]

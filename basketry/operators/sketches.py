@@ -15,6 +15,9 @@ from basketry.operators.summaries import WEEK_KEYS
 # Relative standard deviation of the distinct-count sketches.
 SKETCH_RSD = 0.01
 
+# Base-2 logarithm of the buckets of a full per-product sketch: a standard error of 0.7%.
+REACH_SKETCH_SIZE = 14
+
 # Share of all sales above which a product is a heavy hitter.
 HEAVY_HITTER_SHARE = 0.01
 
@@ -27,10 +30,13 @@ def approx_unique_customers_rollup(tx: DataFrame, rsd: float = SKETCH_RSD) -> Da
             .select(*WEEK_KEYS, "uq_customer_count", F.col("gid").cast("long")))
 
 
-def approx_store_product_reach(tx: DataFrame, rsd: float = SKETCH_RSD) -> DataFrame:
-    """Estimated distinct buyers per store and product; exactly 0 when a group has no known buyer."""
-    return (tx.groupBy("store_id", "product")
-            .agg(F.approx_count_distinct("customer_id", rsd).alias("uq_customer_cnt")))
+def approx_store_product_reach(tx: DataFrame, size: int = REACH_SKETCH_SIZE) -> DataFrame:
+    """Estimated distinct buyers per store and product; exactly 0 when a group has no known buyer.
+
+    Most groups have few buyers, and these sketches start as short lists, exact and small.
+    """
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", size))
+    return tx.groupBy("store_id", "product").agg(F.coalesce(estimate, F.lit(0)).alias("uq_customer_cnt"))
 
 
 def heavy_hitter_products(tx: DataFrame, share: float = HEAVY_HITTER_SHARE) -> DataFrame:

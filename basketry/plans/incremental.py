@@ -1,7 +1,8 @@
 """Refresh the clean layer from newly landed log files only.
 
-A load ledger in the clean database records which log files have been
-loaded. A refresh reads only lines of files missing from it, cleans them,
+A load ledger in the clean database records which arrivals have been
+loaded: a log file may grow, so each is a file and the time at which lines of it landed. A
+refresh reads only lines of arrivals missing from it, cleans them,
 and appends the results:
 
 * sales are typed and repaired; unrepairable ones are appended to the
@@ -54,12 +55,12 @@ def _append(df: DataFrame, database: str, name: str, partition_by: list[str] | N
 def _new_lines(spark: SparkSession, log: DataFrame, source: str, wh: Warehouse) -> DataFrame:
     if not _exists(spark, wh.clean, LEDGER):
         return log
-    loaded = read_table(spark, wh.clean, LEDGER).where(F.col("source") == source).select("file")
-    return log.join(loaded, "file", "left_anti")
+    loaded = read_table(spark, wh.clean, LEDGER).where(F.col("source") == source).select("file", "arrived")
+    return log.join(loaded, ["file", "arrived"], "left_anti")
 
 
 def incremental_clean_refresh(spark: SparkSession, source_dir: str, wh: Warehouse = DEFAULT) -> DataFrame:
-    """Load the log files not yet in the ledger into the clean layer; return rows added per table."""
+    """Load the arrivals not yet in the ledger into the clean layer; return rows added per table."""
     ensure_database(spark, wh.clean)
     txn_lines = materialize(_new_lines(spark, read_source(spark, source_dir, "txn_log"), "txn_log", wh))
     review_lines = materialize(_new_lines(spark, read_source(spark, source_dir, "review_log"), "review_log", wh))
@@ -88,8 +89,8 @@ def incremental_clean_refresh(spark: SparkSession, source_dir: str, wh: Warehous
     _append(new_reviews, wh.clean, "review")
     publish_table(stats, wh.clean, SCORE_STATS)
 
-    files = (txn_lines.select("file").distinct().withColumn("source", F.lit("txn_log"))
-             .unionByName(review_lines.select("file").distinct().withColumn("source", F.lit("review_log"))))
+    files = (txn_lines.select("file", "arrived").distinct().withColumn("source", F.lit("txn_log"))
+             .unionByName(review_lines.select("file", "arrived").distinct().withColumn("source", F.lit("review_log"))))
     _append(files, wh.clean, LEDGER)
     rows = [("transaction", new_tx.count()), ("transaction_rejects", new_rejects.count()),
             ("review", reconciled.count())]

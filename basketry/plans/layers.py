@@ -1,7 +1,8 @@
 """The nightly warehouse jobs: raw, clean, summary and report layers, and the export.
 
-Each layer reads only the tables the previous layer published and
-overwrites every table it owns, so any layer -- or the whole run -- can be
+Each layer reads only the tables the previous layer published -- within one run, exactly
+those that this run published, even when other runs publish beside it -- and
+replaces every table it owns, so any layer -- or the whole run -- can be
 started again after a stop at any point and ends with the same tables as
 an uninterrupted run. Each job returns a manifest: one row per published
 table with the row count read back from it.
@@ -9,20 +10,24 @@ table with the row count read back from it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.operators import activity, cleaning, reports, scoring, summaries
 from basketry.operators import reviews as review_ops
-from basketry.sources.catalog import ensure_database, publish_partitioned, publish_table, read_table
+from basketry.sources.catalog import list_tables, publish_partitioned, publish_table, read_table
 from basketry.sources.jdbc import export_database_jdbc, snapshot_to_raw
 from basketry.sources.logs import ingest_review_log, ingest_transaction_log
 from basketry.sources.tables import read_source
 
 MANIFEST_SCHEMA = "table_name string, row_count bigint"
+RAW_TABLES = ["customer", "store", "transaction", "review"]
+CLEAN_TABLES = ["customer", "store", "transaction", "review"]
 PERIOD_KEYS = ["tran_year", "tran_quarter", "tran_month"]
 
 
@@ -39,38 +44,37 @@ class Warehouse:
 DEFAULT = Warehouse()
 
 
-def _manifest(spark: SparkSession, counts: list[tuple[str, int]]) -> DataFrame:
-    return spark.createDataFrame(counts, MANIFEST_SCHEMA)
+def _manifest(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
+    return spark.createDataFrame([(name, df.count()) for name, df in tables.items()], MANIFEST_SCHEMA)
 
 
-def _count(df: DataFrame) -> int:
-    return df.count()
+def _read_all(spark: SparkSession, database: str, names: list[str]) -> dict[str, DataFrame]:
+    return {name: read_table(spark, database, name) for name in names}
 
 
 # Independent tables of a layer are written by this many concurrent Spark jobs.
 PARALLEL_WRITES = 4
 
 
-def _publish_all(jobs: list[tuple[str, object]], parallel: int) -> list[tuple[str, int]]:
-    """Run ``(name, publish)`` pairs, ``publish()`` returning the table read back; keep the order.
+def _publish_all(jobs: dict[str, Callable[[], DataFrame]], parallel: int) -> dict[str, DataFrame]:
+    """Run each ``publish()``, which returns the table read back; keep the order.
 
     The tables of a layer do not depend on each other, so several small jobs
     share the cluster instead of waiting on one another's scheduling.
     """
-    def run(job):
-        name, publish = job
-        return name, _count(publish())
-
-    if parallel <= 1:
-        return [run(j) for j in jobs]
-    with ThreadPoolExecutor(max_workers=parallel) as pool:
-        return list(pool.map(run, jobs))
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        return dict(zip(jobs, pool.map(lambda publish: publish(), jobs.values()), strict=True))
 
 
 # ---------------------------------------------------------------- raw
 
 def load_raw_layer(spark: SparkSession, source_dir: str, wh: Warehouse = DEFAULT) -> DataFrame:
-    """Copy both snapshots and parse both logs into the raw database, replacing earlier copies.
+    """Copy both snapshots and parse both logs into the raw database, replacing earlier copies."""
+    return _manifest(spark, _publish_raw(spark, source_dir, wh))
+
+
+def _publish_raw(spark: SparkSession, source_dir: str, wh: Warehouse) -> dict[str, DataFrame]:
+    """Publish the raw tables.
 
     Nothing is dropped, repaired or de-duplicated here: NULL keys, copied
     rows and broken or repeated log lines all stay.
@@ -81,7 +85,7 @@ def load_raw_layer(spark: SparkSession, source_dir: str, wh: Warehouse = DEFAULT
         "transaction": ingest_transaction_log(read_source(spark, source_dir, "txn_log")),
         "review": ingest_review_log(read_source(spark, source_dir, "review_log")),
     }
-    return _manifest(spark, [(n, _count(publish_table(df, wh.raw, n))) for n, df in tables.items()])
+    return {name: publish_table(df, wh.raw, name) for name, df in tables.items()}
 
 
 # ---------------------------------------------------------------- clean
@@ -93,20 +97,19 @@ def build_clean_layer(spark: SparkSession, wh: Warehouse = DEFAULT) -> DataFrame
     The fact table is partitioned by year, quarter and month; reviews are
     reconciled against the published facts, so the re-keying runs once.
     """
-    repaired = cleaning.repair_timestamps(cleaning.type_transactions(read_table(spark, wh.raw, "transaction")))
-    counts = []
+    return _manifest(spark, _publish_clean(_read_all(spark, wh.raw, RAW_TABLES), wh))
+
+
+def _publish_clean(raw: dict[str, DataFrame], wh: Warehouse) -> dict[str, DataFrame]:
+    repaired = cleaning.repair_timestamps(cleaning.type_transactions(raw["transaction"]))
     rejects = publish_table(cleaning.transaction_rejects(repaired), wh.clean, "transaction_rejects")
-    counts.append(("transaction_rejects", _count(rejects)))
     tx = publish_partitioned(cleaning.add_calendar_keys(cleaning.rekey_duplicates(repaired)),
                              wh.clean, "transaction", PERIOD_KEYS)
-    counts.append(("transaction", _count(tx)))
-    customers = publish_table(cleaning.clean_customers(read_table(spark, wh.raw, "customer")), wh.clean, "customer")
-    counts.append(("customer", _count(customers)))
-    stores = publish_table(cleaning.clean_stores(read_table(spark, wh.raw, "store")), wh.clean, "store")
-    counts.append(("store", _count(stores)))
-    reviews = cleaning.impute_review_scores(cleaning.reconcile_review_stores(read_table(spark, wh.raw, "review"), tx))
-    counts.append(("review", _count(publish_table(reviews, wh.clean, "review"))))
-    return _manifest(spark, counts)
+    customers = publish_table(cleaning.clean_customers(raw["customer"]), wh.clean, "customer")
+    stores = publish_table(cleaning.clean_stores(raw["store"]), wh.clean, "store")
+    reviews = cleaning.impute_review_scores(cleaning.reconcile_review_stores(raw["review"], tx))
+    return {"transaction_rejects": rejects, "transaction": tx, "customer": customers, "store": stores,
+            "review": publish_table(reviews, wh.clean, "review")}
 
 
 # ---------------------------------------------------------------- summary
@@ -133,7 +136,6 @@ def summary_tables(tx: DataFrame, customers: DataFrame, stores: DataFrame, revie
         "store_weekly_buyers": scoring.store_weekly_buyers(tx),
         "store_weekly_top3": scoring.store_weekly_top3(tx),
         "store_new_customers": scoring.store_new_customers(tx),
-        "store_customer_churn": scoring.store_customer_churn(tx),
         "store_score": scoring.store_score(tx, reviews),
         "store_customer_monthly": scoring.store_customer_monthly(tx),
         "store_customer_recency": scoring.store_customer_recency(tx),
@@ -154,29 +156,28 @@ def build_summary_layer(spark: SparkSession, wh: Warehouse = DEFAULT, parallel:
 
     The calendar is published first, since several summaries fill gaps from it.
     """
-    tx = read_table(spark, wh.clean, "transaction")
+    return _manifest(spark, _publish_summaries(_read_all(spark, wh.clean, CLEAN_TABLES), wh, parallel))
+
+
+def _publish_summaries(clean: dict[str, DataFrame], wh: Warehouse, parallel: int = PARALLEL_WRITES) -> dict[str, DataFrame]:
+    tx = clean["transaction"]
     calendar = publish_table(summaries.calendar_spine(tx), wh.summary, "calendar_spine")
-    ensure_database(spark, wh.summary)
-    tables = summary_tables(tx, read_table(spark, wh.clean, "customer"), read_table(spark, wh.clean, "store"),
-                            read_table(spark, wh.clean, "review"), calendar)
+    tables = summary_tables(tx, clean["customer"], clean["store"], clean["review"], calendar)
 
     def publisher(name: str, df: DataFrame):
         if name in PARTITIONED_BY_GID:
             return lambda: publish_partitioned(df, wh.summary, name, ["gid"])
         return lambda: publish_table(df, wh.summary, name)
 
-    jobs = [(name, publisher(name, df)) for name, df in tables.items() if name != "calendar_spine"]
-    return _manifest(spark, [("calendar_spine", _count(calendar))] + _publish_all(jobs, parallel))
+    jobs = {name: publisher(name, df) for name, df in tables.items() if name != "calendar_spine"}
+    return {"calendar_spine": calendar} | _publish_all(jobs, parallel)
 
 
 # ---------------------------------------------------------------- report
 
-def report_tables(spark: SparkSession, wh: Warehouse = DEFAULT) -> dict[str, DataFrame]:
+def report_tables(summary: dict[str, DataFrame], customers: DataFrame, stores: DataFrame) -> dict[str, DataFrame]:
     """Every ranked list and KPI row, cut from the published summaries (lazy)."""
-    def s(name: str) -> DataFrame:
-        return read_table(spark, wh.summary, name)
-
-    stores = read_table(spark, wh.clean, "store")
+    s = summary.__getitem__
     top = reports.top_stores(s("store_score"), stores)
     return {
         "top_card_types": reports.top_card_types(s("customer_segments")),
@@ -190,7 +191,7 @@ def report_tables(spark: SparkSession, wh: Warehouse = DEFAULT) -> dict[str, Dat
         "top_stores": top,
         "store_month_over_month": reports.store_month_over_month(s("store_month_sales"), stores, s("calendar_spine")),
         "country_revenue": reports.country_revenue(s("sales_by_country")),
-        "customer_country_kpis": reports.customer_country_kpis(read_table(spark, wh.clean, "customer")),
+        "customer_country_kpis": reports.customer_country_kpis(customers),
         "store_score_kpis": reports.store_score_kpis(top, stores),
         "domestic_foreign_kpis": reports.domestic_foreign_kpis(s("sales_by_country")),
         "gender_kpis": reports.gender_kpis(s("customer_segments")),
@@ -198,19 +199,23 @@ def report_tables(spark: SparkSession, wh: Warehouse = DEFAULT) -> dict[str, Dat
 
 
 def build_report_layer(spark: SparkSession, wh: Warehouse = DEFAULT, parallel: int = PARALLEL_WRITES) -> DataFrame:
-    """Publish every report in the report database; each is small and written as one file."""
-    ensure_database(spark, wh.report)
-    jobs = [(name, (lambda n, d: lambda: publish_table(d, wh.report, n, single_file=True))(name, df))
-            for name, df in report_tables(spark, wh).items()]
-    return _manifest(spark, _publish_all(jobs, parallel))
+    """Cut every report from the published summaries and publish it in the report database."""
+    summary = _read_all(spark, wh.summary, list_tables(spark, wh.summary))
+    return _manifest(spark, _publish_reports(summary, _read_all(spark, wh.clean, CLEAN_TABLES), wh, parallel))
+
+
+def _publish_reports(summary: dict[str, DataFrame], clean: dict[str, DataFrame], wh: Warehouse,
+                     parallel: int = PARALLEL_WRITES) -> dict[str, DataFrame]:
+    jobs = {name: partial(publish_table, df, wh.report, name)
+            for name, df in report_tables(summary, clean["customer"], clean["store"]).items()}
+    return _publish_all(jobs, parallel)
 
 
 def publish_chat_activity(spark: SparkSession, source_dir: str, wh: Warehouse = DEFAULT) -> DataFrame:
     """The chat-log job: publish message counts per band and the 02:00-05:59 listing; return the counts."""
     messages = read_source(spark, source_dir, "chat_messages")
     publish_table(activity.activity_in_hours(messages), wh.report, "chat_activity_in_hours")
-    return publish_table(activity.activity_by_daypart(messages), wh.report, "chat_activity_by_daypart",
-                         single_file=True)
+    return publish_table(activity.activity_by_daypart(messages), wh.report, "chat_activity_by_daypart")
 
 
 # ---------------------------------------------------------------- whole run
@@ -222,12 +227,11 @@ def nightly_warehouse_run(spark: SparkSession, source_dir: str, wh: Warehouse =
     Every write overwrites, so a run stopped at any point and started again
     ends with the tables of an uninterrupted run.
     """
-    parts = [
-        ("raw", load_raw_layer(spark, source_dir, wh)),
-        ("clean", build_clean_layer(spark, wh)),
-        ("summary", build_summary_layer(spark, wh)),
-        ("report", build_report_layer(spark, wh)),
-    ]
+    raw = _publish_raw(spark, source_dir, wh)
+    clean = _publish_clean(raw, wh)
+    summary = _publish_summaries(clean, wh)
+    published = {"raw": raw, "clean": clean, "summary": summary, "report": _publish_reports(summary, clean, wh)}
+    parts = [(layer, _manifest(spark, tables)) for layer, tables in published.items()]
     if jdbc_url is not None:
         parts.append(("export", export_database_jdbc(spark, wh.report, jdbc_url, jdbc_properties or {})))
     out = None
@@ -246,20 +250,19 @@ def load_raw_layer_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def build_clean_layer_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw then clean layer over a folder of source tables; returns the clean manifest."""
-    load_raw_layer(spark, source_dir)
-    return build_clean_layer(spark)
+    return _manifest(spark, _publish_clean(_publish_raw(spark, source_dir, DEFAULT), DEFAULT))
 
 
 def build_summary_layer_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw, clean and summary layers; returns the summary manifest."""
-    build_clean_layer_job(spark, source_dir)
-    return build_summary_layer(spark)
+    clean = _publish_clean(_publish_raw(spark, source_dir, DEFAULT), DEFAULT)
+    return _manifest(spark, _publish_summaries(clean, DEFAULT))
 
 
 def build_report_layer_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw, clean, summary and report layers; returns the report manifest."""
-    build_summary_layer_job(spark, source_dir)
-    return build_report_layer(spark)
+    clean = _publish_clean(_publish_raw(spark, source_dir, DEFAULT), DEFAULT)
+    return _manifest(spark, _publish_reports(_publish_summaries(clean, DEFAULT), clean, DEFAULT))
 
 
 def nightly_warehouse_run_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -268,7 +271,7 @@ def nightly_warehouse_run_job(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def publish_table_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Publish the customer snapshot as ``raw.customer`` and return it read back by name."""
+    """Publish the customer snapshot as ``raw.customer`` and return it read back."""
     return publish_table(read_source(spark, source_dir, "shoppers"), DEFAULT.raw, "customer")
 
 

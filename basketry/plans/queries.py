@@ -247,8 +247,8 @@ def top_jobs(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quarterly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Revenue per calendar quarter, zero for quarters without sales."""
-    return reports.quarterly_revenue_from_tx(tx(spark, source_dir))
+    """Revenue per calendar quarter in time order, zero for quarters without sales."""
+    return reports.quarterly_revenue_from_tx(tx(spark, source_dir)).orderBy("tran_year", "tran_quarter")
 
 
 def revenue_by_slot(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -270,7 +270,7 @@ def top_customers_by_count(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def quarterly_unique_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct buyers per quarter, labelled ``year_quarter``."""
-    return reports.label_quarters(summaries.quarterly_unique_customers_counts(tx(spark, source_dir)))
+    return reports.label_quarters(summaries.quarterly_unique_customers_counts(tx(spark, source_dir))).orderBy("year_quarter")
 
 
 def product_revenue_rank(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -335,13 +335,7 @@ def quarterly_unique_customers_from_logs(spark: SparkSession, source_dir: str) -
     re-key, date-key, then count, all on the caller's session."""
     facts = cleaning.add_calendar_keys(cleaning.rekey_duplicates(cleaning.repair_timestamps(
         cleaning.type_transactions(parse_transaction_log(read_source(spark, source_dir, "txn_log"))))))
-    return reports.label_quarters(summaries.quarterly_unique_customers_counts(facts))
-
-
-def chat_activity_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Chat messages per four-hour band (the listing of early-morning messages is
-    :func:`activity_in_hours`; :func:`basketry.plans.layers.publish_chat_activity` publishes both)."""
-    return activity_by_daypart(spark, source_dir)
+    return reports.label_quarters(summaries.quarterly_unique_customers_counts(facts)).orderBy("year_quarter")
 
 
 def customer_profile(spark: SparkSession, source_dir: str) -> DataFrame:

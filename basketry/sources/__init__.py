@@ -2,15 +2,14 @@
 
 from basketry.sources.catalog import publish_partitioned, publish_table, read_table
 from basketry.sources.logs import ingest_review_log, ingest_transaction_log, parse_log_lines
-from basketry.sources.tables import SourceTables, read_sources
+from basketry.sources.tables import read_source
 
 __all__ = [
-    "SourceTables",
     "ingest_review_log",
     "ingest_transaction_log",
     "parse_log_lines",
     "publish_partitioned",
     "publish_table",
-    "read_sources",
+    "read_source",
     "read_table",
 ]

@@ -1,13 +1,19 @@
 """Publishing results as managed catalog tables.
 
 Each layer of the warehouse is a catalog database (``raw``, ``clean``,
-``summary``, ``report``). Publishing creates the database when it is
-missing and replaces the table, so every job can be rerun; later jobs read
-the tables by name.
+``summary``, ``report``). A publication is written to a new folder first; then
+the table is pointed at it in one step. Jobs that are reading the
+table keep the files they started with, and jobs that publish the same table at the
+same time never write into each other's folders: the last one to finish is what the table shows.
+
+Folders of earlier publications stay until the warehouse's own retention removes them.
 """
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -20,59 +26,65 @@ def ensure_database(spark: SparkSession, database: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}")
 
 
-def _database_location(spark: SparkSession, database: str) -> str:
+def _new_folder(spark: SparkSession, database: str, name: str) -> str:
+    """A folder beside the table's own that no other publication uses."""
     rows = spark.sql(f"DESCRIBE DATABASE {_quote(database)}").collect()
-    return next(r[1] for r in rows if r[0].lower() == "location").rstrip("/")
-
-
-def _save(spark: SparkSession, database: str, name: str, write) -> None:
-    """Run ``write(path)`` with no path; if an earlier session's catalog is gone but the
-    table's folder remains, write the table at that folder, replacing its content."""
-    try:
-        write(None)
-    except Exception as error:
-        if "LOCATION_ALREADY_EXISTS" not in str(error):
-            raise
-        write(f"{_database_location(spark, database)}/{name.lower()}")
-
-
-def _writer(df: DataFrame, fmt: str, path: str | None, partition_by: list[str] | None = None):
-    w = df.write.mode("overwrite").format(fmt)
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    return w.option("path", path) if path else w
+    location = next(r[1] for r in rows if r[0].lower() == "location").rstrip("/")
+    return f"{location}/{name.lower()}.{uuid.uuid4().hex}"
+
+
+def _columns(df: DataFrame) -> list[tuple[str, str]]:
+    return [(f.name, f.dataType.simpleString()) for f in df.schema]
+
+
+def _point_table_at(df: DataFrame, database: str, name: str, folder: str, fmt: str, partition_by: list[str]) -> None:
+    """Make ``database.name`` a managed table with the columns of ``df`` whose files are in ``folder``."""
+    spark, full = df.sparkSession, f"{_quote(database)}.{_quote(name)}"
+    columns = [c for c in _columns(df) if c[0] not in partition_by] + [c for c in _columns(df) if c[0] in partition_by]
+    if spark.catalog.tableExists(full) and _columns(spark.table(full)) != columns:
+        # dropping a managed table deletes its folder, so it is first pointed at one that holds nothing
+        spark.sql(f"ALTER TABLE {full} SET LOCATION '{_new_folder(spark, database, name)}'")
+        spark.sql(f"DROP TABLE IF EXISTS {full}")
+    if not spark.catalog.tableExists(full):
+        # partitions are found from the folder, so that pointing the table at it is all there is to do
+        spark.conf.set("spark.sql.hive.manageFilesourcePartitions", "false")
+        fields = ", ".join(f"{_quote(c)} {kind}" for c, kind in columns)
+        parts = f" PARTITIONED BY ({', '.join(map(_quote, partition_by))})" if partition_by else ""
+        try:
+            spark.sql(f"CREATE TABLE IF NOT EXISTS {full} ({fields}) USING {fmt}{parts}")
+        except AnalysisException as error:
+            if "ALREADY_EXISTS" not in (error.getCondition() or ""):
+                raise  # otherwise a job that runs beside this one has just created it
+    spark.sql(f"ALTER TABLE {full} SET LOCATION '{folder}'")
+
+
+def _publish(df: DataFrame, rows: DataFrame, database: str, name: str, fmt: str, partition_by: list[str]) -> DataFrame:
+    spark = df.sparkSession
+    ensure_database(spark, database)
+    folder = _new_folder(spark, database, name)
+    rows.write.format(fmt).partitionBy(*partition_by).save(folder)
+    _point_table_at(df, database, name, folder, fmt, partition_by)
+    return spark.read.schema(df.schema).format(fmt).load(folder).select(*df.columns)
 
 
-def publish_table(df: DataFrame, database: str, name: str, fmt: str = "parquet",
-                  single_file: bool = False) -> DataFrame:
-    """Overwrite ``database.name`` with ``df`` and return the table read back by name.
+def publish_table(df: DataFrame, database: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Replace ``database.name`` with ``df`` and return this publication, read back from its files.
 
-    Large tables are written by many tasks, balanced by adaptive execution;
-    ``single_file`` collapses a small report into one file.
+    Tables are written by many tasks; adaptive execution merges the output of small ones.
     """
-    spark = df.sparkSession
-    ensure_database(spark, database)
-    out = df.coalesce(1) if single_file else df
-    full = f"{_quote(database)}.{_quote(name)}"
-    _save(spark, database, name, lambda path: _writer(out, fmt, path).saveAsTable(full))
-    return read_table(spark, database, name)
+    return _publish(df, df, database, name, fmt, [])
 
 
 def publish_partitioned(df: DataFrame, database: str, name: str, partition_by: list[str],
                         fmt: str = "parquet") -> DataFrame:
-    """Overwrite ``database.name`` partitioned by ``partition_by``; return it read back.
+    """Replace ``database.name`` partitioned by ``partition_by``; return this publication read back.
 
     Rows are first rebalanced on the partition columns, so each partition
     directory is written by few tasks and readers of one period skip the
     others. Rows whose partition values are NULL land in the default
     partition and read back as NULL.
     """
-    spark = df.sparkSession
-    ensure_database(spark, database)
-    full = f"{_quote(database)}.{_quote(name)}"
-    balanced = df.hint("rebalance", *partition_by)
-    _save(spark, database, name, lambda path: _writer(balanced, fmt, path, partition_by).saveAsTable(full))
-    return read_table(spark, database, name).select(*df.columns)
+    return _publish(df, df.hint("rebalance", *partition_by), database, name, fmt, partition_by)
 
 
 def read_table(spark: SparkSession, database: str, name: str) -> DataFrame:

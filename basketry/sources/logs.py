@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from basketry.functions.parsing import select_json_fields
-from basketry.session import spread_input
 
 # Keys of a sales-log line, in the order of the raw transaction table.
 TRANSACTION_KEYS = ["transaction_id", "customer_id", "store_id", "price", "product", "date", "time"]
@@ -25,7 +24,7 @@ def parse_log_lines(lines: DataFrame, keys: list[str], line_col: str = "line", k
     ``keep`` names input columns carried through after the fields (such as
     the log file and arrival time).
     """
-    return select_json_fields(spread_input(lines), line_col, keys, keep)
+    return select_json_fields(lines, line_col, keys, keep)
 
 
 def ingest_transaction_log(txn_log: DataFrame, keep: list[str] | None = None) -> DataFrame:

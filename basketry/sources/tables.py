@@ -13,30 +13,9 @@ Reads are lazy; Catalyst prunes columns and pushes filters into each scan.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 
 
-@dataclass(frozen=True)
-class SourceTables:
-    """Lazy handles on the raw source tables of one load."""
-
-    shoppers: DataFrame
-    outlets: DataFrame
-    txn_log: DataFrame
-    review_log: DataFrame
-    chat_messages: DataFrame
-
-
-SOURCE_NAMES = ("shoppers", "outlets", "txn_log", "review_log", "chat_messages")
-
-
 def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """One source table ``<source_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
-
-
-def read_sources(spark: SparkSession, source_dir: str) -> SourceTables:
-    """All source tables of a directory, as lazy DataFrames."""
-    return SourceTables(**{n: read_source(spark, source_dir, n) for n in SOURCE_NAMES})

@@ -47,18 +47,20 @@ def parse_review_stream(logs: DataFrame) -> DataFrame:
     return select_json_fields(logs, "line", REVIEW_KEYS, keep=["file", "arrived"])
 
 
-def start_append(parsed: DataFrame, table_path: str, checkpoint_path: str,
+def start_append(parsed: DataFrame, table: str, checkpoint_path: str,
                  available_now: bool = False, interval: str | None = None) -> StreamingQuery:
-    """Append a parsed stream to a Parquet table, exactly once across restarts.
+    """Append a parsed stream to the catalog table ``table``, exactly once across restarts.
+
+    The table is created when it is missing; its database must exist.
 
     ``available_now`` processes what has landed and stops; otherwise the
     query runs with ``interval`` (a processing-time trigger) or as fast as
     files arrive.
     """
     writer = (parsed.writeStream.format("parquet").outputMode("append")
-              .option("path", table_path).option("checkpointLocation", checkpoint_path))
+              .option("checkpointLocation", checkpoint_path))
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif interval:
         writer = writer.trigger(processingTime=interval)
-    return writer.start()
+    return writer.toTable(table)

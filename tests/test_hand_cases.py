@@ -3,12 +3,13 @@
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from basketry.functions.parsing import parse_decimal, parse_id
 from basketry.functions.timestamps import repair_timestamp
 from basketry.operators import activity, cleaning, reports, reviews, scoring, summaries
-from basketry.sources.logs import ingest_transaction_log
+from basketry.sources.logs import ingest_transaction_log, parse_log_lines
 
 TX_SCHEMA = ("transaction_id bigint, customer_id bigint, store_id bigint, price decimal(10,2), "
              "product string, tran_dt timestamp_ntz")
@@ -245,3 +246,22 @@ def test_churn_across_year_end_gaps_and_null_keys(spark):
            for r in scoring.store_customer_churn(_tx(spark, rows)).collect()}
     # Q2 2019 is the latest quarter and has no following quarter.
     assert got == {(1, 2018, 4): (2, 1, 1, 0.5), (2, 2018, 4): (1, 0, 1, 1.0), (1, 2019, 1): (2, 0, 2, 1.0)}
+
+
+@pytest.mark.parametrize("line,price", [
+    ('{"extra":{"price":5},"price": "7"}', "7"),
+    ('{"extra":{"price":"5"},"price":9.350}', "9.350"),
+    ('{"extra":{"a":{"price":"5"}},"price":1.10}', "1.10"),
+    ('{"price":"7"}\r', "7"),
+    ('\t{"price":7.0}\t', "7.0"),
+    ('{"price":"7"} {"price":"8"}', None),
+    ('{"product":"a{b","price":7}', "7"),
+])
+def test_log_line_takes_its_own_keys(spark, line, price):
+    lines = spark.createDataFrame([(line,)], "line string")
+    assert parse_log_lines(lines, ["price"]).first()[0] == price
+
+
+def test_times_with_a_trailing_newline_are_not_repaired(spark):
+    rows = spark.createDataFrame([("2018-1-1", "1:0:0\n"), ("2018-1-1\n", "1:0:0"), ("2018-1-1", "1:0:0")], "d string, t string")
+    assert [r[0] is None for r in rows.select(repair_timestamp("d", "t")).collect()] == [True, True, False]

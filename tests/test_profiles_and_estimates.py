@@ -13,7 +13,6 @@ CASES = [
     ("store_scorecard", profiles_sql.STORE_SCORECARD_SQL),
     ("ingest_quality_report", profiles_sql.INGEST_QUALITY_REPORT_SQL),
     ("quarterly_unique_customers_from_logs", summaries_sql.QUARTERLY_UNIQUE_CUSTOMERS_SQL),
-    ("chat_activity_report", summaries_sql.ACTIVITY_BY_DAYPART_SQL),
     ("late_arrival_report", profiles_sql.LATE_ARRIVAL_REPORT_SQL),
 ]
 
@@ -25,22 +24,20 @@ def test_matches_reference(spark, folder, name, sql):
     assert_same_rows(getattr(q, name)(spark, source), run_duckdb(sql, source))
 
 
+@pytest.mark.parametrize("folder", ["odd", "sf0.1"])
 @pytest.mark.parametrize("approx,exact,keys,value", [
     ("approx_unique_customers_rollup", "unique_customers_rollup",
      ["gid", "tran_year", "tran_quarter", "tran_month", "tran_month_week"], "uq_customer_count"),
     ("approx_store_product_reach", "store_product_reach", ["store_id", "product"], "uq_customer_cnt"),
 ])
-def test_estimates_within_five_percent(spark, approx, exact, keys, value):
-    source = data_dir("odd")
+def test_estimates_within_five_percent(spark, folder, approx, exact, keys, value):
+    source = data_dir(folder)
     est = getattr(q, approx)(spark, source).withColumnRenamed(value, "_est")
     ref = getattr(q, exact)(spark, source).withColumnRenamed(value, "_exact")
     joined = ref.join(est, [ref[k].eqNullSafe(est[k]) for k in keys], "full_outer")
-    rows = joined.select("_est", "_exact").collect()
-    assert len(rows) == ref.count() == est.count()
-    for r in rows:
-        assert r["_est"] is not None and r["_exact"] is not None
-        assert abs(r["_est"] - r["_exact"]) <= 0.05 * r["_exact"]
-        assert (r["_est"] == 0) == (r["_exact"] == 0)
+    close = F.abs(F.col("_est") - F.col("_exact")) <= 0.05 * F.col("_exact")
+    wrong = joined.where(~F.coalesce(close & ((F.col("_est") == 0) == (F.col("_exact") == 0)), F.lit(False)))
+    assert wrong.select("_est", "_exact").take(5) == []
 
 
 def test_heavy_hitters_against_brute_force(spark):
