@@ -172,7 +172,8 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Byte ranges (``doc_id``, ``start``, ``end``, overlapping) that an earlier document's strings cover."""
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     by_key, by_whole = Window.partitionBy("key"), Window.partitionBy("key", "whole")
-    rows = _fragment_rows(docs, length).withColumn("first", F.min("doc_id").over(by_whole))
+    # dealt by key alone, the fragments serve both windows
+    rows = _fragment_rows(docs, length).repartition("key").withColumn("first", F.min("doc_id").over(by_whole))
     rows = rows.withColumns({"earliest": F.min("first").over(by_key), "latest": F.max("first").over(by_key)})
     kept = materialize(rows.where("first < doc_id or earliest < latest").select(
         "key", "doc_id", "place", (F.col("first") < F.col("doc_id")).alias("known")))
