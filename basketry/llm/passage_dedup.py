@@ -7,7 +7,8 @@ share it, and a run of them forms one fragment of text. Equal strings always lie
 
 Fragments are compared as wholes first: one that an earlier document repeats is
 removed without looking inside. For what remains, where fragments share a hash but differ -- mostly the
-ends of repeated passages -- a suffix array over their texts brings equal strings together.
+ends of repeated passages -- a suffix array over their texts brings equal strings together. Fragments without
+a block of text in common with another document's cannot hold a repeated string and stay out of the array.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ LENGTH = 50
 _GRAM = 20  # bytes of the substrings whose hashes represent a string
 _SPAN = 64  # strings in a fragment, at most
 _SORTED_BYTES = 50_000  # bytes of fragments in one suffix array
+_STEP = 16  # bytes between the blocks that tell whether fragments can share a string
 
 
 def _fragments(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -83,15 +85,46 @@ def _fragment_rows(docs: DataFrame, length: int) -> DataFrame:
     return docs.mapInArrow(cut, "key long, whole long, doc_id long, place long")
 
 
+def _digests(data: bytes, length: int) -> set[bytes]:
+    return {hashlib.blake2b(data[i:i + length], digest_size=16).digest() for i in range(len(data) - length + 1)}
+
+
+def _comparable(fragments: list[tuple[int, int, bytes]], length: int, earlier: set[bytes]) -> list[tuple[int, int, bytes]]:
+    """The fragments that may share a string of ``length`` bytes with another document's, or with ``earlier``.
+
+    Every such string covers a whole block that starts at a multiple of the step in its fragment, so a fragment
+    that shares the string has the same block somewhere.
+    """
+    step = min(_STEP, length)
+    size = length - step + 1
+    owners: dict[bytes, int | None] = {}
+    for doc_id, _, data in fragments:
+        for at in range(0, len(data) - size + 1, step):
+            block = data[at:at + size]
+            if owners.setdefault(block, doc_id) != doc_id:
+                owners[block] = None  # several documents
+    shared, chosen = set(), set()
+    for number, (doc_id, _, data) in enumerate(fragments):
+        for at in range(len(data) - size + 1):
+            block = data[at:at + size]
+            if owners.get(block, doc_id) != doc_id:
+                shared.add(block)
+                chosen.add(number)
+    return [f for number, f in enumerate(fragments)
+            if number in chosen or any(f[2][at:at + size] in shared for at in range(0, len(f[2]) - size + 1, step))
+            or (earlier and not earlier.isdisjoint(_digests(f[2], length)))]
+
+
 def _inner_repeats(fragments: list[tuple[int, int, bytes]], length: int, earlier: set[bytes]) -> list[tuple[int, int, int]]:
-    """Repeated strings inside fragments (doc_id, start, data) of one key, as (doc_id, start, end) of their bytes.
+    """Bytes of repeated strings inside fragments (doc_id, start, data) of one key, as runs (doc_id, start, end).
 
     ``earlier`` has digests of the strings of smaller documents of the same key that lie in another suffix array.
     """
+    fragments = _comparable(fragments, length, earlier)
     text = b"".join(data for _, _, data in fragments)
     owner = np.repeat(np.arange(len(fragments)), [len(data) for _, _, data in fragments]).tolist()
     begins = np.cumsum([0, *(len(data) for _, _, data in fragments)]).tolist()
-    found: list[tuple[int, int, int]] = []
+    found: list[tuple[int, int]] = []
 
     def close(run: list[int], string: bytes) -> None:
         first = min(fragments[owner[at]][0] for at in run)
@@ -100,8 +133,7 @@ def _inner_repeats(fragments: list[tuple[int, int, bytes]], length: int, earlier
         for at in run:
             doc_id, start, _ = fragments[owner[at]]
             if doc_id > first:
-                start += at - begins[owner[at]]
-                found.append((doc_id, start, start + length))
+                found.append((doc_id, start + at - begins[owner[at]]))
 
     run: list[int] = []
     string = b""
@@ -116,7 +148,11 @@ def _inner_repeats(fragments: list[tuple[int, int, bytes]], length: int, earlier
         string = here
     if run:
         close(run, string)
-    return found
+    runs: list[tuple[int, int, int]] = []
+    for doc_id, start in sorted(found):
+        joins = runs and runs[-1][0] == doc_id and start <= runs[-1][2]
+        runs.append((doc_id, runs.pop()[1] if joins else start, start + length))
+    return runs
 
 
 def _compare_inside(docs: DataFrame, doubtful: DataFrame, length: int) -> DataFrame:
@@ -138,13 +174,17 @@ def _compare_inside(docs: DataFrame, doubtful: DataFrame, length: int) -> DataFr
         held: list[tuple[int, int, bytes]] = []
         size, key, earlier = 0, None, set()
 
-        def answer(more: bool) -> pa.RecordBatch:
-            found = _inner_repeats(held, length, earlier)
+        found: list[tuple[int, int, int]] = []
+
+        def settle(more: bool) -> None:
+            found.extend(_inner_repeats(held, length, earlier))
             if more:  # the key goes on: what these documents have counts as earlier for the next ones
                 for _, _, data in held:
-                    earlier.update(hashlib.blake2b(data[i:i + length], digest_size=16).digest()
-                                   for i in range(len(data) - length + 1))
+                    earlier.update(_digests(data, length))
+
+        def answer() -> pa.RecordBatch:
             columns = list(zip(*found, strict=True)) or [[], [], []]
+            found.clear()
             return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc_id", "start", "end"])
 
         for batch in batches:
@@ -152,25 +192,27 @@ def _compare_inside(docs: DataFrame, doubtful: DataFrame, length: int) -> DataFr
                                                  strict=True):
                 full = size > _SORTED_BYTES and doc_id != held[-1][0]
                 if held and (mine != key or full):
-                    yield answer(mine == key)
+                    settle(mine == key)
                     held, size = [], 0
                     if mine != key:
                         earlier = set()
                 key = mine
                 held.append((doc_id, start, data))
                 size += len(data)
+            yield answer()
         if held:
-            yield answer(False)
+            settle(False)
+            yield answer()
 
     listed = doubtful.groupBy("doc_id").agg(F.collect_list(F.struct("key", "place")).alias("found"))
     texts = docs.join(listed, "doc_id").mapInArrow(fetch, "key long, doc_id long, start long, data binary")
-    return (texts.distinct().repartition("key").sortWithinPartitions("key", "doc_id", "start")
+    return (texts.repartition("key").distinct().sortWithinPartitions("key", "doc_id", "start")
             .mapInArrow(compare, "doc_id long, start long, end long"))
 
 
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Byte ranges (``doc_id``, ``start``, ``end``, overlapping) that an earlier document's strings cover."""
-    docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).where("doc_id is not null")
     by_key, by_whole = Window.partitionBy("key"), Window.partitionBy("key", "whole")
     # dealt by key alone, the fragments serve both windows
     rows = _fragment_rows(docs, length).repartition("key").withColumn("first", F.min("doc_id").over(by_whole))
@@ -210,5 +252,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     spans = repeated_spans(docs, length).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    return texts.join(spans, "doc_id", "left").mapInArrow(
+    unnamed = texts.where("doc_id is null").withColumn("spans", F.lit(None).cast("array<struct<start: bigint, end: bigint>>"))
+    # the same filter as for the fragments, so that one shuffle of the texts serves both joins
+    return texts.where("doc_id is not null").join(spans, "doc_id", "left").unionByName(unnamed).mapInArrow(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
