@@ -70,6 +70,8 @@ class PieceEncoder:
             for size in range(len(piece), 0, -1):  # each prefix leads to the longest piece that begins it
                 if (prefix := piece[:size]) not in self.shorter:
                     self.shorter[prefix] = next((p for n in range(size - 1, 0, -1) if (p := prefix[:n]) in self.ids), "")
+        self.longest_piece = {prefix: prefix if prefix in self.ids else piece for prefix, piece in self.shorter.items()}
+        self.widest = max(map(len, self.ids))
         self.alphabet = {p for p in self.ids if len(p) == 1}
         self.stretch = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
         self.fits = _Compatible(self.merge)
@@ -77,27 +79,35 @@ class PieceEncoder:
 
     def merge(self, text: str) -> list[str]:
         """Pieces of ``text`` by repeated merging of the best-scored pair, leftmost first."""
-        parts = list(text)
-        while len(parts) > 1:
-            score, at = max(((self.scores.get(a + b, float("-inf")), -i)
-                             for i, (a, b) in enumerate(zip(parts, parts[1:], strict=False))))
-            if score == float("-inf"):
-                break
-            parts[-at:2 - at] = ["".join(parts[-at:2 - at])]
+        parts, score_of, none = list(text), self.scores.get, float("-inf")
+        scores = [score_of(a + b, none) for a, b in zip(parts, parts[1:], strict=False)]
+        while scores and (best := max(scores)) > none:
+            at = scores.index(best)
+            parts[at:at + 2] = [parts[at] + parts[at + 1]]
+            del scores[at]
+            if at:
+                scores[at - 1] = score_of(parts[at - 1] + parts[at], none)
+            if at < len(scores):
+                scores[at] = score_of(parts[at] + parts[at + 1], none)
         return parts
 
     def _pieces(self, text: str) -> list[str]:
         """Pieces of a text whose every character is in the vocabulary."""
-        ids, fits, shorter, longest = self.ids, self.fits, self.shorter, self.trie.longest_prefix
+        fits, shorter, longest, longest_piece, widest = (
+            self.fits, self.shorter, self.trie.longest_prefix, self.longest_piece, self.widest)
         found: list[str] = []
-        failed, at, end, last, match = 0, 0, len(text), "", text[:longest(text)]
+        failed, at, end, last = 0, 0, len(text), ""
+        match = longest_piece[text[:longest(text[:widest])]] if text else ""
         while at < end:
-            while match and (match not in ids or failed >> (at + len(match)) & 1 or not fits[last, match]):
+            while match and ((failed and failed >> (at + len(match)) & 1) or not fits[last, match]):
                 match = shorter[match]
             if match:
                 found.append(match)
                 at += len(match)
-                last, match = match, text[at:at + longest(text[at:])]
+                last = match
+                if at < end:
+                    ahead = text[at:at + widest]
+                    match = longest_piece[ahead[:longest(ahead)]]
             else:  # nothing can follow here: mark the position and shorten the piece before it
                 failed |= 1 << at
                 match = found.pop()
