@@ -2,7 +2,8 @@
 
 Texts are folded first: letters that look alike across scripts, accents and digits
 used as letters all fall together, so ``1d10t`` and a Cyrillic spelling match
-the plain word. An Aho-Corasick automaton finds lexicon words and exception phrases in
+the plain word. "!" and "|" may stand for a letter or part two words, so both readings
+are tried. An Aho-Corasick automaton finds lexicon words and exception phrases in
 one pass; a word inside an exception phrase does not count. The summed
 weights, normalised by length, pass through a fitted logistic curve.
 
@@ -27,17 +28,22 @@ from pyspark.sql import DataFrame
 
 from basketry.llm.batches import map_texts
 
-# Characters read as Latin letters. "l", "1", "|" and "!" all read as "i".
+# Characters read as Latin letters. "l" and "1" both read as "i".
 LOOKALIKES = {
     "0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g",
-    "@": "a", "$": "s", "|": "i", "!": "i", "l": "i", "ı": "i", "ß": "b",
+    "@": "a", "$": "s", "l": "i", "ı": "i", "ß": "b",
     "а": "a", "в": "b", "е": "e", "к": "k", "м": "m", "н": "h", "о": "o", "р": "p", "с": "c", "т": "t",
     "у": "y", "х": "x", "і": "i", "ј": "j", "ѕ": "s",
     "α": "a", "β": "b", "ε": "e", "η": "n", "ι": "i", "κ": "k", "ν": "v", "ο": "o", "ρ": "p", "τ": "t",
     "υ": "u", "χ": "x",
 }
 
-_WORD = re.compile(r"[a-z]+")
+# Marks that read as "i" within a word and as punctuation beside one. Folding leaves them as they are.
+_MARKS = "!|"
+_MARKS_AS_LETTERS = str.maketrans(_MARKS, "ii")
+
+# A word of a folded text. Marks belong to it where a letter follows.
+_WORD = re.compile(r"[!|]?[a-z]+(?:[!|]+[a-z]+)*")
 
 
 class _Folding(dict):
@@ -59,6 +65,11 @@ def fold(text: str) -> str:
     return text.translate(_FOLDING)
 
 
+def _words(folded: str) -> list[str]:
+    """The words of a folded text, spelled as in the lexicon."""
+    return [w.translate(_MARKS_AS_LETTERS) for w in _WORD.findall(folded)]
+
+
 @dataclass
 class Lexicon:
     """Word weights, phrases in which a word is harmless, and the logistic curve of the score."""
@@ -80,17 +91,26 @@ class Lexicon:
 
 
 def _load(folded: str, automaton: ahocorasick.Automaton) -> float:
-    """Summed weight of the lexicon words in a folded text, over the log of its length."""
+    """Summed weight of the lexicon words in a folded text, over the log of its length.
+
+    A mark beside a word ends it. Of words found within one another, as in "bu||dog", the longest counts.
+    """
     if not folded or not len(automaton):
         return 0.0
     hits = []
     harmless = []
     last = len(folded) - 1
-    for end, (size, weight) in automaton.iter(folded):
+    for end, (size, weight) in automaton.iter(folded.translate(_MARKS_AS_LETTERS)):
         start = end - size + 1
         if (start and folded[start - 1].isalpha()) or (end < last and folded[end + 1].isalpha()):
             continue
+        if folded[end] == "!" or not folded[start:end + 1].strip(_MARKS):
+            continue  # punctuation, not a spelling
         if weight:
+            if hits and hits[-1][1] == end:
+                continue
+            while hits and hits[-1][0] >= start:
+                hits.pop()
             hits.append((start, end, weight))
         else:
             harmless.append((start, end))
@@ -103,7 +123,7 @@ def _follows(texts: Iterable[str], labels: Iterable[int]) -> dict[str, tuple[set
     before: dict[str, tuple[set[str], set[str]]] = defaultdict(lambda: (set(), set()))
     for text, label in zip(texts, labels, strict=True):
         previous = ""
-        for word in _WORD.findall(text):
+        for word in _words(text):
             before[word][label].add(previous)
             previous = word
     return before
@@ -143,7 +163,7 @@ def learn_lexicon(texts: list[str], labels: list[int], min_contexts: int = 8, ma
 
     pairs: dict[str, list[int]] = defaultdict(lambda: [0, 0])
     for text, label in zip(folded, labels, strict=True):
-        found = _WORD.findall(text)
+        found = _words(text)
         for pair in {f"{a} {b}" for a, b in zip(found, found[1:], strict=False) if a in weights or b in weights}:
             pairs[pair][label] += 1
     lexicon = Lexicon(weights, sorted(p for p, (clean, toxic) in pairs.items() if clean >= 3 and not toxic))

@@ -23,7 +23,7 @@ from basketry.llm.simhash import fingerprint, near_duplicate_groups
 from basketry.llm.source_mixing import mix_sources
 from basketry.llm.suffix_sorting import suffix_order
 from basketry.llm.token_files import read_token_files, write_token_files
-from basketry.llm.toxicity import learn_lexicon, score_toxicity
+from basketry.llm.toxicity import Lexicon, fold, learn_lexicon, score_toxicity
 
 SCHEMA = "doc_id long, text string, hash string, bucket int, part int"
 
@@ -179,6 +179,21 @@ def test_toxicity_on_held_out_texts(spark):
     assert learn_lexicon([], []).weights == {}
 
 
+def test_marks_end_toxic_words_or_stand_for_letters(spark):
+    # invented insults stand for real ones
+    lexicon = Lexicon({fold("snorgle"): 9.0, fold("blaggil"): 9.0, fold("gil"): 9.0}, slope=1.0, offset=-1.5)
+    toxic = ["you snorgle!", "SNORGLE!! OF!!", "snorgle!Go", "a|snorgle|b", "snorg!e!", "!!snorgle", "b|agg!|", "blagg!l!"]
+    clean = ["snorgles!", "unsnorgle!", "g!!", "!!! |||", "gi!"]
+    frame = spark.createDataFrame(list(enumerate(toxic + clean)), "doc_id long, text string")
+    got = score_toxicity(frame, lexicon).orderBy("doc_id").collect()
+    assert [r.predicted for r in got] == [1] * len(toxic) + [0] * len(clean)
+    one, two = score_toxicity(spark.createDataFrame([(1, "x blaggil"), (2, "x blagg|l")], frame.schema), lexicon).collect()
+    assert one.score == two.score
+    shouted = [f"{'SNORGLE!! ' if i % 2 else ''}{w}!!" for i, w in enumerate(words(random.Random(3), 400).split())]
+    learned = learn_lexicon([f"{a} {b}" for a, b in zip(shouted, shouted[2:], strict=False)], [i % 2 for i in range(398)])
+    assert fold("snorgle") in learned.weights
+
+
 def test_quality_on_held_out_texts(spark):
     rng = random.Random(8)
     texts = [words(rng, 40) if i % 2 else words(rng, 40).upper().replace(" ", "!! ") for i in range(800)]
