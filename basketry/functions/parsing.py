@@ -24,15 +24,12 @@ JSON_NUMBER = r"(-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?)"
 # What may stand inside an object that holds no other: anything but braces, and strings with any content.
 _OBJECT_BODY = r'(?:[^{}"]++|"(?:[^"\\]++|\\.)*+")*+'
 
-# An innermost object that is a value, after the character and blanks before it.
-INNER_OBJECT = r"([:,\[]\s*)\{" + _OBJECT_BODY + r"\}"
+# The pieces of a line: a string, the start of an object that is a value, a brace or lone quote, other text.
+_PIECE = r'"(?:[^"\\]++|\\.)*+"|[:,\[]\s*+\{|[{}"]|[:,\[]|[^{}":,\[]++'
 
 # A text that is one object with no other in it.
 ONE_OBJECT = r"^\{" + _OBJECT_BODY + r"\}\z"
 
-# Objects within objects are looked through to this depth.
-MAX_NESTING = 8
-
 
 def parse_id(text: Column | str) -> Column:
     """Text to BIGINT: trimmed sign-and-digits that fit 64 bits, else NULL."""
@@ -61,6 +58,24 @@ def mean_half_up(total: Column, count: Column, scale: int = 2, precision: int =
     return round_half_up(quotient, scale, precision)
 
 
+def _without_inner_objects(text: Column) -> Column:
+    """``text`` with ``null`` for every object that is a value in another, however deep they nest.
+
+    A brace or quote out of place leaves a brace, so that the result is no complete object either.
+    """
+    def step(seen: Column, piece: Column) -> Column:
+        depth, opens = seen["depth"], piece.endswith("{")
+        inner = opens & (F.length(piece) > 1)
+        shown = (F.when(depth < 1, piece).when(piece.isin("{", '"'), F.lit("{"))
+                 .when(depth == 1, F.when(inner, F.concat(F.substring(piece, 1, 1), F.lit("null"))).otherwise(piece))
+                 .otherwise(F.lit("")))
+        deeper = F.when(opens, 1).when(piece == "}", -1).otherwise(0)
+        return F.struct((depth + deeper).alias("depth"), F.concat(seen["text"], shown).alias("text"))
+
+    start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("text"))
+    return F.aggregate(F.regexp_extract_all(text, F.lit(_PIECE), F.lit(0)), start, step, lambda seen: seen["text"])
+
+
 def select_json_fields(df: DataFrame, line: str, keys: list[str], keep: list[str] | None = None) -> DataFrame:
     """One row per input row with the named top-level JSON fields of ``line`` as text.
 
@@ -80,11 +95,8 @@ def select_json_fields(df: DataFrame, line: str, keys: list[str], keep: list[str
     text = F.btrim(F.col(line), F.lit(" \t\r\n"))
     is_object = text.startswith("{") & text.endswith("}")
     # Keys of inner objects must not be taken for the line's own. Few lines have any.
-    flat = text
-    for _ in range(MAX_NESTING):
-        flat = F.regexp_replace(flat, INNER_OBJECT, "$1null")
     has_more = F.length(text) - F.length(F.replace(text, F.lit("{"))) > 1
-    parsed = parsed.select("*", F.when(has_more, flat).otherwise(text).alias("_flat"), has_more.alias("_more"),
+    parsed = parsed.select("*", F.when(has_more, _without_inner_objects(text)).otherwise(text).alias("_flat"), has_more.alias("_more"),
                            is_object.alias("_object"))
     text = F.col("_flat")
     is_object = F.col("_object") & (~F.col("_more") | text.rlike(ONE_OBJECT))

@@ -35,6 +35,15 @@ def test_log_lines_keep_broken_rows_and_number_literals(spark):
     assert rows[6]["transaction_id"] == " 9 " and rows[6]["price"] is None
 
 
+def test_log_lines_with_deeply_nested_objects(spark):
+    # Made-up log lines for the test, including broken ones.
+    deep = '{"price":1,"x":[' * 40 + '"}{"' + "]}" * 40
+    lines = [f'{{"extra":{deep},"price":98.610,"product":"Tea"}}', f'{{"product":"Tea","extra":{deep}}}',
+             f'{{"product":"Tea","extra":{deep}', f'{{"product":"Tea","extra":{deep[:-1]}}}', f'{{"product":"Tea"}},{deep}']
+    rows = ingest_transaction_log(spark.createDataFrame([(x,) for x in lines], "line string")).collect()
+    assert [(r["price"], r["product"]) for r in rows] == [("98.610", "Tea"), (None, "Tea"), *[(None, None)] * 3]
+
+
 def test_typed_casts(spark):
     df = spark.createDataFrame([(" 7 ", "1.005"), ("1.5", ""), ("7.0", "1e2"), ("TX7", "-3.50"), (None, "$5"),
                                 ("99999999999999999999", "100000000")], "i string, p string")
