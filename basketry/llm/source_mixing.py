@@ -56,7 +56,12 @@ def _share_out(nodes: DataFrame, parent: list[str]) -> DataFrame:
 
 def leaf_budgets(leaves: DataFrame, levels: list[str], weights: dict[str, dict[str, float]],
                  budget: float, max_epochs: int) -> DataFrame:
-    """Add ``budget`` (tokens) to ``leaves``: one row per leaf with the level columns and ``tokens``."""
+    """Add ``budget`` (tokens) to ``leaves``: one row per leaf with the level columns and ``tokens``.
+
+    Leaves below a weight of 0 are left out first, so that no node is given budget for tokens it may not use.
+    """
+    for level in levels:
+        leaves = leaves.where(_weight(level, F.col(level), weights) > 0)
     shares = leaves.groupBy().agg(F.least(F.lit(float(budget)), F.sum("tokens") * float(max_epochs)).alias("budget"))
     shares = shares.withColumn("root", F.lit(0))
     above: list[str] = ["root"]

@@ -98,6 +98,17 @@ def test_mix_reaches_weights_and_passes_shortage_to_siblings(spark):
     assert mix_sources(docs.limit(0), ["lang"], {}, 10, 1).count() == 0
 
 
+def test_mix_gives_no_budget_to_sources_left_out(spark):
+    rows = [(i, "x" * 400, "en" if i % 2 else "de", "big" if i % 20 > 1 else "small") for i in range(2000)]
+    docs = spark.createDataFrame([(i, t, a, f"{a}-{b}") for i, t, a, b in rows],
+                                 "doc_id long, text string, lang string, source string")
+    # of German only the 100 small documents may be used, 10,000 tokens; English makes up for the rest
+    mixed = mix_sources(docs, ["lang", "source"], {"source": {"de-big": 0.0}}, 80_000, max_epochs=1, seed=3)
+    got = {r[0]: r[1] for r in mixed.groupBy("lang").agg(F.sum("mix_tokens")).collect()}
+    assert got["de"] == 10_000 and abs(got["en"] - 70_000) <= 200
+    assert mix_sources(docs, ["lang"], {"lang": {"de": 0.0, "en": 0.0}}, 10, 1).count() == 0
+
+
 def test_suffix_order():
     rng = random.Random(1)
     for _ in range(500):
