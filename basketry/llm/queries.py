@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from basketry.llm.exact_dedup import exact_duplicates
 from basketry.llm.labelled import fold_of, labelled_sample
+from basketry.llm.language_id import identify_languages, learn_languages
 from basketry.llm.passage_dedup import remove_repeats
 from basketry.llm.piece_encoding import encoding_digests
 from basketry.llm.quality import QualityModel, learn_quality, score_quality
@@ -79,3 +80,10 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = read_source(spark, source_dir, "documents")
     scores = score_quality(docs, quality_model(docs, read_source(spark, source_dir, "labels")))
     return scores.select("doc_id", (fold_of(5) == 0).alias("held_out"), "score", "predicted")
+
+
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Language of every document; the fold numbered 1 of 3 is kept out of the fitting."""
+    docs, fold = read_source(spark, source_dir, "documents"), fold_of(3)
+    found = identify_languages(docs, learn_languages(docs, fold != 1))
+    return found.select("doc_id", (fold == 1).alias("held_out"), "lang_pred", "score")
