@@ -105,9 +105,14 @@ def learn_languages(docs: DataFrame, usable: Column, rows: int = 1000, max_chars
     They are fitted on at most ``rows`` documents a language, chosen by a hash of their ids among those of up to ``max_chars`` characters, and
     hold the ``grams`` n-grams found in most of them. Only these n-grams' hashes come to the driver.
     """
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     known = docs.where(usable & F.col("lang").isNotNull() & (F.length("text") <= max_chars))
-    drawn = known.select("lang", "doc_id").withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= rows)
+    chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30))
+    ids = known.select("lang", "doc_id", chance.alias("chance"))
+    # about twice the rows wanted are left before any are ordered
+    share = ids.groupBy("lang").agg((F.lit(2 * rows * float(1 << 30)) / F.count(F.lit(1))).alias("below"))
+    near = ids.join(F.broadcast(share), "lang").where(F.col("chance") <= F.col("below"))
+    by_chance = Window.partitionBy("lang").orderBy("chance", "doc_id")
+    drawn = near.withColumn("place", F.row_number().over(by_chance)).where(F.col("place") <= rows)
     texts = known.select("doc_id", "lang", "text").join(F.broadcast(drawn.select("doc_id", "lang").distinct()), ["doc_id", "lang"])
 
     def distinct_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
