@@ -1,8 +1,8 @@
-"""Chat-log activity by time of day."""
+"""Chat-log activity by time of day, and the conversations in it."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # The only accepted time format: yyyy-MM-dd HH:mm:ss.
@@ -37,3 +37,30 @@ def activity_by_daypart(messages: DataFrame, ts: str = "str_time") -> DataFrame:
 def activity_in_hours(messages: DataFrame, ts: str = "str_time", lo: int = 2, hi: int = 5) -> DataFrame:
     """All messages whose readable time has an hour from ``lo`` to ``hi``."""
     return messages.where(message_hour(F.col(ts)).between(lo, hi))
+
+
+# A silence longer than this many seconds ends a conversation.
+CONVERSATION_GAP = 14_400
+
+
+def chat_conversations(messages: DataFrame, gap: int = CONVERSATION_GAP) -> DataFrame:
+    """The chat history with each partner, cut into conversations wherever nobody wrote for more than ``gap`` seconds.
+
+    Messages with the same ``local_id`` count once; those without a readable ``create_time`` are left out. Time is cut into
+    spans as long as the gap: messages of one span always belong together, so they are aggregated first, on every task. Only
+    these spans, few for even the busiest partner, are then put in order and joined into conversations.
+    """
+    digits = F.col("create_time").rlike(r"^[0-9]+\z")
+    read = (messages.select("talker_id", "local_id", "is_sender", F.when(digits, F.col("create_time").try_cast("bigint")).alias("_time"))
+            .where(F.col("_time").isNotNull()).dropDuplicates(["local_id"]))
+    spans = read.groupBy("talker_id", F.floor(F.col("_time") / gap).alias("_span")).agg(
+        F.min("_time").alias("_start"), F.max("_time").alias("_end"),
+        F.min(F.struct("_time", "local_id", "is_sender")).alias("_first"),
+        F.count(F.when(F.col("is_sender"), 1)).alias("_sent"), F.count(F.when(~F.col("is_sender"), 1)).alias("_received"))
+    in_order = Window.partitionBy("talker_id").orderBy("_start")
+    opens = F.coalesce((F.col("_start") - F.lag("_end").over(in_order) > gap).cast("int"), F.lit(1))
+    numbered = spans.withColumn("_opens", opens).withColumn("_number", F.sum("_opens").over(in_order))
+    return numbered.groupBy("talker_id", "_number").agg(
+        F.min("_start").alias("start_time"), F.max("_end").alias("end_time"),
+        F.min("_first")["is_sender"].alias("opened_by_owner"),
+        F.sum("_sent").alias("sent_count"), F.sum("_received").alias("received_count")).drop("_number")

@@ -11,6 +11,8 @@ are numbered in one fixed global order.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,8 +31,11 @@ CUSTOMER_COLUMNS = ["customer_id", "customer_name", "credit_no", "credit_type",
 STORE_COLUMNS = ["store_id", "store_name", "employee_number"]
 
 
-def type_transactions(raw_tx: DataFrame) -> DataFrame:
-    """64-bit ids and a DECIMAL(10,2) price; text that is not a valid value becomes NULL."""
+def type_transactions(raw_tx: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """64-bit ids and a DECIMAL(10,2) price; text that is not a valid value becomes NULL.
+
+    Columns named in ``keep`` are carried through.
+    """
     return raw_tx.select(
         parse_id("transaction_id").alias("transaction_id"),
         parse_id("customer_id").alias("customer_id"),
@@ -39,6 +44,7 @@ def type_transactions(raw_tx: DataFrame) -> DataFrame:
         "product",
         "date",
         "time",
+        *keep,
     )
 
 
@@ -52,6 +58,15 @@ def transaction_rejects(repaired_tx: DataFrame) -> DataFrame:
     return repaired_tx.where(F.col("tran_dt").isNull()).drop("tran_dt")
 
 
+def dated_sales(repaired_tx: DataFrame) -> DataFrame:
+    """Sales with a time, under the ids of the log: the rows of ``tx`` for results that need no unique ids.
+
+    The split index keeps the optimizer from moving the filter below the repair, which would run it twice.
+    """
+    return (repaired_tx.withColumn("_split", F.spark_partition_id())
+            .where(F.col("tran_dt").isNotNull() & (F.col("_split") >= 0)).drop("_split"))
+
+
 def _null_safe_equal(left: list[Column], right: list[Column]) -> Column:
     cond = F.lit(True)
     for a, b in zip(left, right):

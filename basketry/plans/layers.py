@@ -10,7 +10,7 @@ table with the row count read back from it.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from basketry.operators import activity, cleaning, reports, scoring, summaries
 from basketry.operators import reviews as review_ops
-from basketry.sources.catalog import list_tables, publish_partitioned, publish_table, read_table
+from basketry.sources.catalog import Release, list_tables, publish_partitioned, publish_table, read_table
 from basketry.sources.jdbc import export_database_jdbc, snapshot_to_raw
 from basketry.sources.logs import ingest_review_log, ingest_transaction_log
 from basketry.sources.tables import read_source
@@ -79,13 +79,16 @@ def _publish_raw(spark: SparkSession, source_dir: str, wh: Warehouse) -> dict[st
     Nothing is dropped, repaired or de-duplicated here: NULL keys, copied
     rows and broken or repeated log lines all stay.
     """
-    tables = {
+    return {name: publish_table(df, wh.raw, name) for name, df in _raw_tables(spark, source_dir).items()}
+
+
+def _raw_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    return {
         "customer": read_source(spark, source_dir, "shoppers"),
         "store": read_source(spark, source_dir, "outlets"),
         "transaction": ingest_transaction_log(read_source(spark, source_dir, "txn_log")),
         "review": ingest_review_log(read_source(spark, source_dir, "review_log")),
     }
-    return {name: publish_table(df, wh.raw, name) for name, df in tables.items()}
 
 
 # ---------------------------------------------------------------- clean
@@ -101,15 +104,34 @@ def build_clean_layer(spark: SparkSession, wh: Warehouse = DEFAULT) -> DataFrame
 
 
 def _publish_clean(raw: dict[str, DataFrame], wh: Warehouse) -> dict[str, DataFrame]:
+    def publish(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+        if partition_by:
+            return publish_partitioned(df, wh.clean, name, list(partition_by))
+        return publish_table(df, wh.clean, name)
+
+    return _write_clean(raw, publish)
+
+
+def _write_clean(raw: dict[str, DataFrame], write: Callable[..., DataFrame]) -> dict[str, DataFrame]:
+    """The five clean tables, each given to ``write(df, name, partition_by)``, which returns it read back."""
     repaired = cleaning.repair_timestamps(cleaning.type_transactions(raw["transaction"]))
-    rejects = publish_table(cleaning.transaction_rejects(repaired), wh.clean, "transaction_rejects")
-    tx = publish_partitioned(cleaning.add_calendar_keys(cleaning.rekey_duplicates(repaired)),
-                             wh.clean, "transaction", PERIOD_KEYS)
-    customers = publish_table(cleaning.clean_customers(raw["customer"]), wh.clean, "customer")
-    stores = publish_table(cleaning.clean_stores(raw["store"]), wh.clean, "store")
+    rejects = write(cleaning.transaction_rejects(repaired), "transaction_rejects")
+    tx = write(cleaning.add_calendar_keys(cleaning.rekey_duplicates(repaired)), "transaction", PERIOD_KEYS)
+    customers = write(cleaning.clean_customers(raw["customer"]), "customer")
+    stores = write(cleaning.clean_stores(raw["store"]), "store")
     reviews = cleaning.impute_review_scores(cleaning.reconcile_review_stores(raw["review"], tx))
     return {"transaction_rejects": rejects, "transaction": tx, "customer": customers, "store": stores,
-            "review": publish_table(reviews, wh.clean, "review")}
+            "review": write(reviews, "review")}
+
+
+def write_clean_release(spark: SparkSession, source_dir: str, wh: Warehouse = DEFAULT) -> Release:
+    """Write all clean tables from the source tables as a release that no reader sees until its ``switch()``.
+
+    Readers open the tables with :func:`basketry.sources.catalog.read_release`. A job that stops before the switch leaves them all as they were.
+    """
+    release = Release(spark, wh.clean)
+    _write_clean(_raw_tables(spark, source_dir), release.write)
+    return release
 
 
 # ---------------------------------------------------------------- summary

@@ -11,7 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.operators import activity, cleaning, profiles, quality, reports, scoring, sketches, summaries
+from basketry.operators import (
+    activity, cleaning, cohorts, forecast, products, profiles, quality, reports, scoring, sketches, summaries,
+)
 from basketry.operators import reviews as review_ops
 from basketry.sources.logs import ingest_review_log as parse_review_log
 from basketry.sources.logs import ingest_transaction_log as parse_transaction_log
@@ -58,6 +60,11 @@ def add_calendar_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 tx = add_calendar_keys
 
 
+def sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The rows of ``tx`` under the ids of the log, for results that need no unique ids."""
+    return cleaning.add_calendar_keys(cleaning.dated_sales(repair_timestamps(spark, source_dir)))
+
+
 def clean_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers with the e-mail reduced to its domain."""
     return cleaning.clean_customers(read_source(spark, source_dir, "shoppers"))
@@ -381,3 +388,26 @@ def late_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per sale month, sales-log lines that arrived a day or a week or more after the sale."""
     lines = read_source(spark, source_dir, "txn_log")
     return quality.late_arrival_report(parse_transaction_log(lines, keep=["arrived"]))
+
+
+# ---------------------------------------------------------------- products, customers and stores over time
+
+def product_affinity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of products that at least 1% of all buyers have both bought, with their lift."""
+    facts = sales(spark, source_dir)
+    return products.product_affinity(facts, products.product_spellings(facts))
+
+
+def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers won in each month, and how many of them bought in every later one."""
+    return cohorts.customer_cohort_retention(sales(spark, source_dir))
+
+
+def store_revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue of each store in the last three months, forecasts of it and of the next three."""
+    return forecast.store_revenue_forecast(sales(spark, source_dir), clean_stores(spark, source_dir))
+
+
+def chat_conversations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The chat history with each partner, cut into conversations by silences of over four hours."""
+    return activity.chat_conversations(read_source(spark, source_dir, "chat_messages"))

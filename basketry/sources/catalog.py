@@ -11,10 +11,13 @@ Folders of earlier publications stay until the warehouse's own retention removes
 
 from __future__ import annotations
 
+import json
 import uuid
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def _quote(name: str) -> str:
@@ -47,6 +50,7 @@ def _point_table_at(df: DataFrame, database: str, name: str, folder: str, fmt: s
         spark.sql(f"DROP TABLE IF EXISTS {full}")
     if not spark.catalog.tableExists(full):
         # partitions are found from the folder, so that pointing the table at it is all there is to do
+        managed = spark.conf.get("spark.sql.hive.manageFilesourcePartitions")
         spark.conf.set("spark.sql.hive.manageFilesourcePartitions", "false")
         fields = ", ".join(f"{_quote(c)} {kind}" for c, kind in columns)
         parts = f" PARTITIONED BY ({', '.join(map(_quote, partition_by))})" if partition_by else ""
@@ -55,6 +59,8 @@ def _point_table_at(df: DataFrame, database: str, name: str, folder: str, fmt: s
         except AnalysisException as error:
             if "ALREADY_EXISTS" not in (error.getCondition() or ""):
                 raise  # otherwise a job that runs beside this one has just created it
+        finally:
+            spark.conf.set("spark.sql.hive.manageFilesourcePartitions", managed)
     spark.sql(f"ALTER TABLE {full} SET LOCATION '{folder}'")
 
 
@@ -95,3 +101,44 @@ def read_table(spark: SparkSession, database: str, name: str) -> DataFrame:
 def list_tables(spark: SparkSession, database: str) -> list[str]:
     """Names of the permanent tables of a database; temporary views are skipped."""
     return sorted(t.name for t in spark.catalog.listTables(database) if not t.isTemporary)
+
+
+# Names the tables that readers of a database's release get, and where they are.
+RELEASE_TABLE = "current_release"
+
+
+class Release:
+    """Several tables of a database that readers get together, or not at all.
+
+    Tables are written one by one to a folder that no reader knows. :meth:`switch` then points the release table at a list of
+    them, in one step of the catalog. A release that is never switched to changes nothing.
+    """
+
+    def __init__(self, spark: SparkSession, database: str) -> None:
+        ensure_database(spark, database)
+        self.spark, self.database, self.folder = spark, database, _new_folder(spark, database, "release")
+        self._schemas: dict[str, StructType] = {}
+
+    def write(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Write one table of the release and return it read back."""
+        rows = df.hint("rebalance", *partition_by) if partition_by else df
+        rows.write.partitionBy(*partition_by).parquet(f"{self.folder}/{name}")
+        self._schemas[name] = df.schema
+        return _released(self.spark, f"{self.folder}/{name}", df.schema)
+
+    def switch(self) -> None:
+        """Make this release the one that readers get."""
+        rows = [(name, f"{self.folder}/{name}", schema.json()) for name, schema in self._schemas.items()]
+        listed = self.spark.createDataFrame(rows, "table_name string, folder string, columns string")
+        publish_table(listed, self.database, RELEASE_TABLE)
+
+
+def _released(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(folder).select(*schema.names)
+
+
+def read_release(spark: SparkSession, database: str) -> dict[str, DataFrame]:
+    """All tables of the current release, by name; they stay those of one release whatever is published later."""
+    spark.catalog.refreshTable(f"{_quote(database)}.{RELEASE_TABLE}")
+    return {r["table_name"]: _released(spark, r["folder"], StructType.fromJson(json.loads(r["columns"])))
+            for r in read_table(spark, database, RELEASE_TABLE).collect()}

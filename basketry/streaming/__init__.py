@@ -1,5 +1,6 @@
-"""Structured Streaming jobs: continuous log ingestion and a live slot-revenue table."""
+"""Structured Streaming jobs: continuous log ingestion, a live slot-revenue table and sales free of repeated deliveries."""
 
+from basketry.streaming.first_deliveries import read_first_deliveries, start_first_deliveries
 from basketry.streaming.ingest import log_stream, parse_review_stream, parse_transaction_stream, start_append
 from basketry.streaming.slot_revenue import current_slot_revenue, start_slot_revenue
 
@@ -8,6 +9,8 @@ __all__ = [
     "log_stream",
     "parse_review_stream",
     "parse_transaction_stream",
+    "read_first_deliveries",
     "start_append",
+    "start_first_deliveries",
     "start_slot_revenue",
 ]
