@@ -63,6 +63,10 @@ def _fragments(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.nda
     return least[starts], starts, counts
 
 
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+
+
 def _fragment_rows(docs: DataFrame, length: int) -> DataFrame:
     """``key``, ``whole`` (hash of the fragment), ``doc_id`` and ``place`` of every fragment."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,8 +165,8 @@ def _compare_inside(docs: DataFrame, doubtful: DataFrame, length: int) -> DataFr
         for batch in batches:
             rows = []
             for row in batch.to_pylist():
-                data = row["text"].encode()
-                for found in row["found"]:
+                data = (row["text"] or "").encode()
+                for found in row["found"] or ():
                     start = found["place"] >> 7
                     end = start + (found["place"] & 127) + length - 1
                     rows.append({"key": found["key"], "doc_id": row["doc_id"], "start": start, "data": data[start:end]})
@@ -205,17 +209,18 @@ def _compare_inside(docs: DataFrame, doubtful: DataFrame, length: int) -> DataFr
             yield answer()
 
     listed = doubtful.groupBy("doc_id").agg(F.collect_list(F.struct("key", "place")).alias("found"))
-    texts = docs.join(listed, "doc_id").mapInArrow(fetch, "key long, doc_id long, start long, data binary")
+    # an outer join of all texts, as in the last step, so that both read one shuffle of them; texts without a doubtful fragment go no further
+    wanted = F.when(F.col("found").isNotNull(), F.col("text")).alias("text")
+    texts = _texts(docs).join(listed, "doc_id", "left").select("doc_id", wanted, "found").mapInArrow(fetch, "key long, doc_id long, start long, data binary")
     return (texts.repartition("key").distinct().sortWithinPartitions("key", "doc_id", "start")
             .mapInArrow(compare, "doc_id long, start long, end long"))
 
 
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Byte ranges (``doc_id``, ``start``, ``end``, overlapping) that an earlier document's strings cover."""
-    docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).where("doc_id is not null")
     by_key, by_whole = Window.partitionBy("key"), Window.partitionBy("key", "whole")
     # dealt by key alone, the fragments serve both windows
-    rows = _fragment_rows(docs, length).repartition("key").withColumn("first", F.min("doc_id").over(by_whole))
+    rows = _fragment_rows(_texts(docs).where("doc_id is not null"), length).repartition("key").withColumn("first", F.min("doc_id").over(by_whole))
     rows = rows.withColumns({"earliest": F.min("first").over(by_key), "latest": F.max("first").over(by_key)})
     kept = materialize(rows.where("first < doc_id or earliest < latest").select(
         "key", "doc_id", "place", (F.col("first") < F.col("doc_id")).alias("known")))
@@ -251,6 +256,5 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                  ("kept", pa.binary())]))
 
     spans = repeated_spans(docs, length).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    return texts.join(spans, "doc_id", "left").mapInArrow(
+    return _texts(docs).join(spans, "doc_id", "left").mapInArrow(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
