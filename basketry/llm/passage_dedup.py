@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,14 +31,20 @@ LENGTH = 50
 _GRAM = 20  # bytes of the substrings whose hashes represent a string
 _SPAN = 64  # strings in a fragment, at most
 _SORTED_BYTES = 50_000  # bytes of fragments in one suffix array
-_STEP = 16  # bytes between the blocks that tell whether fragments can share a string
+_STEP = 6  # strings that are looked at together to tell whether fragments can share one
 
 
-def _fragments(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Keys, first strings and string counts of the fragments of a text."""
-    strings = len(data) - length + 1
-    if strings < 1:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+class Fragment(NamedTuple):
+    """A piece of a document, and where in it the substring lies that gave its key."""
+
+    doc_id: int
+    start: int
+    data: bytes
+    anchor: int
+
+
+def _gram_hashes(data: bytes) -> np.ndarray:
+    """A hash of the substring of ``_GRAM`` bytes at each place of ``data``."""
     raw = np.frombuffer(data, np.uint8)
     eights = np.lib.stride_tricks.as_strided(raw, (len(raw) - 7, 8), (1, 1)).copy().view("<u8").ravel()
     grams = len(data) - _GRAM + 1
@@ -46,9 +53,16 @@ def _fragments(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.nda
     mixed = (mixed ^ eights[12:12 + grams]) * np.uint64(0xD6E8FEB86659FD93)
     mixed ^= mixed >> np.uint64(32)
     mixed *= np.uint64(0xD6E8FEB86659FD93)
-    mixed ^= mixed >> np.uint64(29)
+    return mixed ^ (mixed >> np.uint64(29))
+
+
+def _fragments(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys, first strings and string counts of the fragments of a text."""
+    strings = len(data) - length + 1
+    if strings < 1:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     reach, wide = 1, length - _GRAM + 1
-    least = mixed
+    least = _gram_hashes(data)
     while reach * 2 <= wide:
         least = np.minimum(least[:-reach], least[reach:])
         reach *= 2
@@ -93,49 +107,58 @@ def _digests(data: bytes, length: int) -> set[bytes]:
     return {hashlib.blake2b(data[i:i + length], digest_size=16).digest() for i in range(len(data) - length + 1)}
 
 
-def _comparable(fragments: list[tuple[int, int, bytes]], length: int, earlier: set[bytes]) -> list[tuple[int, int, bytes]]:
-    """The fragments that may share a string of ``length`` bytes with another document's, or with ``earlier``.
+def _comparable(fragments: list[Fragment], length: int, earlier: set[bytes]) -> list[Fragment]:
+    """The parts of fragments that may share a string of ``length`` bytes with another document's, or with ``earlier``.
 
-    Every such string covers a whole block that starts at a multiple of the step in its fragment, so a fragment
-    that shares the string has the same block somewhere.
+    Every such string holds the substring that gave the key. Strings that begin at like distances before it have a block in common,
+    so fragments that share one of them share the block.
     """
-    step = min(_STEP, length)
-    size = length - step + 1
+    spread = length - _GRAM
+    distances = [(near, min(near + _STEP - 1, spread)) for near in range(0, spread + 1, _STEP)]
     owners: dict[bytes, int | None] = {}
-    for doc_id, _, data in fragments:
-        for at in range(0, len(data) - size + 1, step):
-            block = data[at:at + size]
-            if owners.setdefault(block, doc_id) != doc_id:
-                owners[block] = None  # several documents
-    shared, chosen = set(), set()
-    for number, (doc_id, _, data) in enumerate(fragments):
-        for at in range(len(data) - size + 1):
-            block = data[at:at + size]
-            if owners.get(block, doc_id) != doc_id:
-                shared.add(block)
-                chosen.add(number)
-    return [f for number, f in enumerate(fragments)
-            if number in chosen or any(f[2][at:at + size] in shared for at in range(0, len(f[2]) - size + 1, step))
-            or (earlier and not earlier.isdisjoint(_digests(f[2], length)))]
-
-
-def _inner_repeats(fragments: list[tuple[int, int, bytes]], length: int, earlier: set[bytes]) -> list[tuple[int, int, int]]:
-    """Bytes of repeated strings inside fragments (doc_id, start, data) of one key, as runs (doc_id, start, end).
+    blocks: list[list[tuple[bytes, int, int]]] = []
+    for fragment in fragments:
+        data, at, mine = fragment.data, fragment.anchor, []
+        gram, size = data[at:at + _GRAM], len(data)
+        while at >= 0:  # the substring may come again within the fragment
+            for near, far in distances:
+                if near <= at and at - far + length <= size:
+                    block = data[at - near:at - far + length] + bytes([near])
+                    mine.append((block, max(0, at - far), min(size, at - near + length)))
+                    if owners.setdefault(block, fragment.doc_id) != fragment.doc_id:
+                        owners[block] = None  # several documents
+            at = data.find(gram, at + 1)
+        blocks.append(mine)
+    kept = []
+    for fragment, mine in zip(fragments, blocks, strict=True):
+        spans = [(start, end) for block, start, end in mine if owners[block] is None]
+        if earlier and not earlier.isdisjoint(_digests(fragment.data, length)):
+            kept.append(fragment)
+        elif spans:
+            start, end = min(s for s, _ in spans), max(e for _, e in spans)
+            kept.append(Fragment(fragment.doc_id, fragment.start + start, fragment.data[start:end], -1))
+    return kept
+
+
+def _inner_repeats(fragments: list[Fragment], length: int, earlier: set[bytes]) -> list[tuple[int, int, int]]:
+    """Bytes of repeated strings inside fragments of one key, as runs (doc_id, start, end).
 
     ``earlier`` has digests of the strings of smaller documents of the same key that lie in another suffix array.
     """
     fragments = _comparable(fragments, length, earlier)
-    text = b"".join(data for _, _, data in fragments)
-    owner = np.repeat(np.arange(len(fragments)), [len(data) for _, _, data in fragments]).tolist()
-    begins = np.cumsum([0, *(len(data) for _, _, data in fragments)]).tolist()
+    if not fragments:
+        return []
+    text = b"".join(f.data for f in fragments)
+    owner = np.repeat(np.arange(len(fragments)), [len(f.data) for f in fragments]).tolist()
+    begins = np.cumsum([0, *(len(f.data) for f in fragments)]).tolist()
     found: list[tuple[int, int]] = []
 
     def close(run: list[int], string: bytes) -> None:
-        first = min(fragments[owner[at]][0] for at in run)
+        first = min(fragments[owner[at]].doc_id for at in run)
         if earlier and hashlib.blake2b(string, digest_size=16).digest() in earlier:
             first = -1 << 63
         for at in run:
-            doc_id, start, _ = fragments[owner[at]]
+            doc_id, start = fragments[owner[at]][:2]
             if doc_id > first:
                 found.append((doc_id, start + at - begins[owner[at]]))
 
@@ -165,17 +188,21 @@ def _compare_inside(docs: DataFrame, doubtful: DataFrame, length: int) -> DataFr
         for batch in batches:
             rows = []
             for row in batch.to_pylist():
-                data = (row["text"] or "").encode()
-                for found in row["found"] or ():
+                if row["found"] is None:
+                    continue
+                data = row["text"].encode()
+                hashes = _gram_hashes(data).view(np.int64)
+                for found in row["found"]:
                     start = found["place"] >> 7
                     end = start + (found["place"] & 127) + length - 1
-                    rows.append({"key": found["key"], "doc_id": row["doc_id"], "start": start, "data": data[start:end]})
+                    anchor = int((hashes[start:end - _GRAM + 1] == found["key"]).argmax())
+                    rows.append({"key": found["key"], "doc_id": row["doc_id"], "start": start, "data": data[start:end], "anchor": anchor})
             if rows:
                 yield pa.RecordBatch.from_pylist(rows, schema=pa.schema(
-                    [("key", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int64()), ("data", pa.binary())]))
+                    [("key", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int64()), ("data", pa.binary()), ("anchor", pa.int32())]))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[int, int, bytes]] = []
+        held: list[Fragment] = []
         size, key, earlier = 0, None, set()
 
         found: list[tuple[int, int, int]] = []
@@ -183,8 +210,8 @@ def _compare_inside(docs: DataFrame, doubtful: DataFrame, length: int) -> DataFr
         def settle(more: bool) -> None:
             found.extend(_inner_repeats(held, length, earlier))
             if more:  # the key goes on: what these documents have counts as earlier for the next ones
-                for _, _, data in held:
-                    earlier.update(_digests(data, length))
+                for fragment in held:
+                    earlier.update(_digests(fragment.data, length))
 
         def answer() -> pa.RecordBatch:
             columns = list(zip(*found, strict=True)) or [[], [], []]
@@ -192,17 +219,18 @@ def _compare_inside(docs: DataFrame, doubtful: DataFrame, length: int) -> DataFr
             return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc_id", "start", "end"])
 
         for batch in batches:
-            for mine, doc_id, start, data in zip(*(batch.column(c).to_pylist() for c in ("key", "doc_id", "start", "data")),
-                                                 strict=True):
-                full = size > _SORTED_BYTES and doc_id != held[-1][0]
+            names = ("key", "doc_id", "start", "data", "anchor")
+            for mine, *fragment in zip(*(batch.column(c).to_pylist() for c in names), strict=True):
+                fragment = Fragment(*fragment)
+                full = size > _SORTED_BYTES and fragment.doc_id != held[-1].doc_id
                 if held and (mine != key or full):
                     settle(mine == key)
                     held, size = [], 0
                     if mine != key:
                         earlier = set()
                 key = mine
-                held.append((doc_id, start, data))
-                size += len(data)
+                held.append(fragment)
+                size += len(fragment.data)
             yield answer()
         if held:
             settle(False)
@@ -211,7 +239,7 @@ def _compare_inside(docs: DataFrame, doubtful: DataFrame, length: int) -> DataFr
     listed = doubtful.groupBy("doc_id").agg(F.collect_list(F.struct("key", "place")).alias("found"))
     # an outer join of all texts, as in the last step, so that both read one shuffle of them; texts without a doubtful fragment go no further
     wanted = F.when(F.col("found").isNotNull(), F.col("text")).alias("text")
-    texts = _texts(docs).join(listed, "doc_id", "left").select("doc_id", wanted, "found").mapInArrow(fetch, "key long, doc_id long, start long, data binary")
+    texts = _texts(docs).join(listed, "doc_id", "left").select("doc_id", wanted, "found").mapInArrow(fetch, "key long, doc_id long, start long, data binary, anchor int")
     return (texts.repartition("key").distinct().sortWithinPartitions("key", "doc_id", "start")
             .mapInArrow(compare, "doc_id long, start long, end long"))
 
