@@ -8,6 +8,7 @@ ids, so a reader needs one pack in memory, and any engine that reads Parquet can
 from __future__ import annotations
 
 import itertools
+import os
 import zlib
 from collections.abc import Iterator
 
@@ -21,10 +22,10 @@ from tokenizers import Tokenizer
 from basketry.llm.range_coder import decode_blocks, encode_blocks
 
 # Token ids in a pack; a longer document has a pack of its own.
-PACK_IDS = 4_000_000
+PACK_IDS = 1_000_000
 
 # Words a task remembers before it starts afresh.
-_REMEMBERED = 600_000
+_REMEMBERED = 300_000
 
 _PACKS = ("part long, pack long, vocabulary int, n_ids long, doc_ids array<long>, lengths array<long>, "
           "block_words array<int>, block_crcs array<long>, data binary")
@@ -37,6 +38,7 @@ class WordTokenizer:
     """
 
     def __init__(self, tokenizer_file: str) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # every task has its core already
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         if self._plain("a b\nc") != self._plain("a") + self._plain("b") + self._plain("c"):
             raise ValueError("the tokenizer encodes white space")
