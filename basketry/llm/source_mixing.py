@@ -16,10 +16,12 @@ costs no more than the others.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketry.session import materialize
+from basketry.session import checkpoint_dir
 
 # Documents per cell of the seeded order, on average.
 _CELL_DOCS = 512
@@ -54,6 +56,13 @@ def _share_out(nodes: DataFrame, parent: list[str]) -> DataFrame:
     return rated.withColumn("budget", F.least("capacity", F.col("weight") * rate)).drop("rate")
 
 
+def _stored(leaves: DataFrame) -> DataFrame:
+    """A table with a row per leaf, written as files: Spark then knows its size and need not shuffle the documents to join it."""
+    path = f"{checkpoint_dir(leaves.sparkSession)}/mix-{uuid.uuid4().hex}"
+    leaves.write.parquet(path)
+    return leaves.sparkSession.read.schema(leaves.schema).parquet(path)
+
+
 def leaf_budgets(leaves: DataFrame, levels: list[str], weights: dict[str, dict[str, float]],
                  budget: float, max_epochs: int) -> DataFrame:
     """Add ``budget`` (tokens) to ``leaves``: one row per leaf with the level columns and ``tokens``.
@@ -82,7 +91,7 @@ def mix_sources(docs: DataFrame, levels: list[str], weights: dict[str, dict[str,
     weigh 1 and a weight of 0 leaves a subtree out. ``budget`` is in tokens, as
     counted by ``tokens`` (by default a quarter of the text's bytes). A leaf's
     last document may run over its budget. Returns the columns of ``docs`` and
-    ``mix_epoch`` (from 1) and ``mix_tokens``.
+    ``mix_epoch`` (from 1) and ``mix_tokens``, which replace columns of these names, as in an earlier mix.
 
     A null level value counts as the empty string. Texts without tokens cost
     nothing and are taken where the order reaches them. Repeated rows are
@@ -98,7 +107,7 @@ def mix_sources(docs: DataFrame, levels: list[str], weights: dict[str, dict[str,
     leaves = leaves.where("tokens > 0")
     planned = leaf_budgets(leaves, keys, {named[k]: v for k, v in weights.items()}, budget, max_epochs)
     epochs = F.least(F.floor(F.col("budget") / F.col("tokens") + 1e-9), F.lit(max_epochs))
-    planned = materialize(planned.select(
+    planned = _stored(planned.select(
         *keys, epochs.cast("int").alias("_epochs"),
         F.greatest(F.lit(0.0), F.col("budget") - epochs * F.col("tokens")).alias("_rest"),
         F.greatest(F.lit(1), F.ceil(F.log2(F.col("docs") / _CELL_DOCS))).cast("int").alias("_bits")))
@@ -110,7 +119,7 @@ def mix_sources(docs: DataFrame, levels: list[str], weights: dict[str, dict[str,
     before = F.sum("size").over(Window.partitionBy(*keys).orderBy("_cell")) - F.col("size")
     last = (cells.withColumn("before", before).where("before < _rest").groupBy(*keys)
             .agg(F.max(F.struct("_cell", "before")).alias("_last")))
-    last = materialize(last)
+    last = _stored(last)
 
     placed = placed.join(last, keys, "left")
     at_edge = F.coalesce(F.col("_cell") == F.col("_last._cell"), F.lit(False))
@@ -122,4 +131,4 @@ def mix_sources(docs: DataFrame, levels: list[str], weights: dict[str, dict[str,
         edge.withColumn("_more", used < F.col("_rest")))
     taken = F.col("_epochs") + F.col("_more").cast("int")
     return (chosen.where(taken > 0).withColumn("mix_epoch", F.explode(F.sequence(F.lit(1), taken)))
-            .select(*docs.columns, "mix_epoch", "mix_tokens"))
+            .select(*[c for c in docs.columns if c not in ("mix_epoch", "mix_tokens")], "mix_epoch", "mix_tokens"))
