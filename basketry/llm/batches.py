@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 
 def map_texts(docs: DataFrame, prepare: Callable[[], Callable[[list[str]], dict[str, pa.Array]]],
-              schema: str) -> DataFrame:
-    """``doc_id`` and the columns computed from each text.
+              schema: str, carry: Sequence[str] = ()) -> DataFrame:
+    """``doc_id``, the columns named in ``carry`` and those computed from each text.
 
     ``prepare`` runs once in each task and returns the function applied to every
     batch of texts. A null text is passed as an empty one. ``schema`` describes the
@@ -21,7 +21,9 @@ def map_texts(docs: DataFrame, prepare: Callable[[], Callable[[list[str]], dict[
         apply = prepare()
         for batch in batches:
             made = apply(batch.column("text").to_pylist())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *made.values()], ["doc_id", *made])
+            yield pa.RecordBatch.from_arrays([*map(batch.column, kept), *made.values()], [*kept, *made])
 
-    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    return texts.mapInArrow(run, f"doc_id long, {schema}")
+    kept = ["doc_id", *carry]
+    carried = "".join(f"`{c}` {docs.schema[c].dataType.simpleString()}, " for c in carry)
+    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"), *carry)
+    return texts.mapInArrow(run, f"doc_id long, {carried}{schema}")

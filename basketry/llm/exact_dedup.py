@@ -100,7 +100,8 @@ def exact_duplicates(docs: DataFrame, index_path: str | None = None, bucket_keys
 def drop_exact_duplicates(docs: DataFrame, bucket_keys: int = BUCKET_KEYS) -> DataFrame:
     """``docs`` without the rows whose text a row with a larger ``doc_id`` repeats.
 
-    Rows without ``doc_id`` cannot be told apart and are all left in.
+    A ``doc_id`` may stand for several texts; each is judged by itself. Rows without ``doc_id`` cannot be told apart and are all left in.
     """
-    dropped = exact_duplicates(docs, bucket_keys=bucket_keys).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti")
+    dropped = exact_duplicates(docs, bucket_keys=bucket_keys).where(~F.col("kept")).select("doc_id", F.col("text_sha256").alias("_sha256")).distinct()
+    marked = docs.withColumn("_sha256", F.sha2(F.coalesce("text", F.lit("")), 256))
+    return marked.join(dropped, ["doc_id", "_sha256"], "left_anti").select(*docs.columns)

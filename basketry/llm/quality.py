@@ -13,7 +13,7 @@ from __future__ import annotations
 import string
 import zlib
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -179,11 +179,11 @@ def learn_quality(texts: list[str], labels: list[int], size: int = 48, hidden: i
     return QualityModel(ids, vectors, mean, scale, layers, float(min(losses, key=losses.get)))
 
 
-def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.3) -> DataFrame:
+def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.3, carry: Sequence[str] = ()) -> DataFrame:
     """``doc_id``, ``score`` (0 to 1, higher: likelier good) and ``predicted`` for every document.
 
     Whole texts are scored. A null text scores as an empty one, repeated rows score
-    alike, and an empty table gives no rows. Other columns are ignored.
+    alike, and an empty table gives no rows. Columns named in ``carry`` are kept, others ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -195,4 +195,4 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.3)
             return {"score": pa.array(scores), "predicted": pa.array((scores >= threshold).astype("int32"))}
         return score
 
-    return map_texts(docs, prepare, "score double, predicted int")
+    return map_texts(docs, prepare, "score double, predicted int", carry)

@@ -15,7 +15,7 @@ fingerprints count as one from the start.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -57,12 +57,12 @@ def fingerprint(text: str, words: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(bits * 2 > len(hashes), bitorder="little").view("<u8")[0])
 
 
-def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and ``bits`` (the fingerprint as a signed long) of every document."""
+def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS, carry: Sequence[str] = ()) -> DataFrame:
+    """``doc_id``, the columns in ``carry`` and ``bits`` (the fingerprint as a signed long) of every document."""
     def prepare() -> Callable[[list[str]], dict[str, pa.Array]]:
         return lambda texts: {"bits": pa.array(
             np.array([fingerprint(t, words) for t in texts], dtype=np.uint64).view(np.int64))}
-    return map_texts(docs, prepare, "bits long")
+    return map_texts(docs, prepare, "bits long", carry)
 
 
 def _syndrome(words: np.ndarray) -> np.ndarray:
@@ -217,28 +217,29 @@ def connected_parts(links: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("node"), F.col("b").alias("part"))
 
 
-def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS, carry: Sequence[str] = ()) -> DataFrame:
     """``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id`` of every document.
 
     Documents belong together when a chain of fingerprints, each within ``max_bits`` bits of the next, joins
     them; ``component_id`` is the smallest ``doc_id`` of the group. A text without words, null
     included, has fingerprint 0 and is linked like any other. Repeated rows
     are returned as often as they occur. Rows without ``doc_id`` are left out; an empty table
-    gives no rows.
+    gives no rows. Columns named in ``carry`` are kept.
     """
-    prints = materialize(fingerprints(docs.where("doc_id is not null"), words))
+    prints = materialize(fingerprints(docs.where("doc_id is not null"), words, carry))
     distinct = prints.groupBy("bits").agg(F.min("doc_id").alias("node"))
     parts = connected_parts(similar_links(distinct, max_bits))
     named = distinct.join(parts, "node", "left").select("bits", F.coalesce("part", "node").alias("component_id"))
     return prints.join(named, "bits").select(
-        "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+        "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id", *carry)
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """``docs`` with one document of each group, the one with the smallest ``doc_id``.
 
-    Rows without ``doc_id`` are left in.
+    A ``doc_id`` may stand for several texts; each is judged by itself. Rows without ``doc_id`` are left in.
     """
-    groups = near_duplicate_groups(docs, words, max_bits)
-    dropped = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti")
+    marked = docs.withColumn("_text_hash", F.xxhash64("text"))
+    groups = near_duplicate_groups(marked, words, max_bits, ["_text_hash"])
+    dropped = groups.where("doc_id <> component_id").select("doc_id", "_text_hash").distinct()
+    return marked.join(dropped, ["doc_id", "_text_hash"], "left_anti").select(*docs.columns)

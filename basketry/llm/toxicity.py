@@ -50,10 +50,9 @@ class _Folding(dict):
     """Translation table from code points to folded text, filled as characters are met."""
 
     def __missing__(self, code: int) -> str:
-        plain = unicodedata.normalize("NFKD", chr(code)).lower()
-        kept = "".join(LOOKALIKES.get(c, c) for c in plain if not unicodedata.combining(c))
-        folded = kept if len(kept) == 1 else kept[:1]
-        self[code] = folded
+        # a ligature gives all its letters; accents and characters without width give nothing
+        plain = "" if unicodedata.category(chr(code)) == "Cf" else unicodedata.normalize("NFKD", chr(code)).lower()
+        folded = self[code] = "".join(LOOKALIKES.get(c, c) for c in plain if not unicodedata.combining(c))
         return folded
 
 
