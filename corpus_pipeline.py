@@ -26,31 +26,38 @@ MIX_WEIGHTS = {"lang": {"en": 4.0, "de": 1.0, "fr": 1.0, "es": 1.0}}
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
-    scores = score_quality(docs, quality_model(docs, read_source(spark, source_dir, "labels")))
-    rejected = scores.where("predicted = 0").select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    """Drop the documents that the quality classifier rejects.
+
+    A null text is judged as an empty one, and repeated rows alike. Rows without ``doc_id`` stay.
+    """
+    marked = docs.withColumn("_text_hash", F.xxhash64("text"))
+    scores = score_quality(marked, quality_model(docs, read_source(spark, source_dir, "labels")), carry=["_text_hash"])
+    rejected = scores.where("predicted = 0").select("doc_id", "_text_hash").distinct()
+    return marked.join(rejected, ["doc_id", "_text_hash"], "left_anti").select(*docs.columns)
 
 
 def drop_equal_texts(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep one document of each group of equal texts."""
+    """Keep one document of each group of equal texts; null and empty texts are equal. Rows without ``doc_id`` stay."""
     return drop_exact_duplicates(docs).select(*docs.columns)
 
 
 def drop_similar_texts(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
+    """Keep one document of each group of near-duplicates; texts without words are one group. Rows without ``doc_id`` stay."""
     return drop_near_duplicates(docs).select(*docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Take each language and source up to its share of the mix, no document twice."""
+    """Take each language and source up to its share of the mix, no document twice.
+
+    A null language or source is one of its own; repeated rows are separate documents. Empty texts cost nothing.
+    """
     tokens = docs.agg(F.sum(estimated_tokens())).first()[0] or 0
     mixed = mix_sources(docs, ["lang", "source"], MIX_WEIGHTS, tokens * MIX_SHARE, max_epochs=1)
     return mixed.select(*docs.columns)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Token ids of every remaining document, and the text they decode to."""
+    """Token ids of every remaining document, and the text they decode to. A null text is encoded as an empty one."""
     return encode_documents(docs, tokenizer_path("piece_bpe_32k.model"))
 
 
