@@ -265,6 +265,9 @@ def test_churn_across_year_end_gaps_and_null_keys(spark):
     ('\t{"price":7.0}\t', "7.0"),
     ('{"price":"7"} {"price":"8"}', None),
     ('{"product":"a{b","price":7}', "7"),
+    ('{"product":"a}b","price":7}', "7"),
+    ('{"price":"1"}}', None),
+    ('{"price":"1"}x}', None),
 ])
 def test_log_line_takes_its_own_keys(spark, line, price):
     lines = spark.createDataFrame([(line,)], "line string")
