@@ -206,20 +206,25 @@ def loyalty_score(tx: DataFrame, weights: dict[str, float] = LOYALTY_WEIGHTS,
                   week_days: int = RECENT_WEEK_DAYS) -> DataFrame:
     """Weighted loyalty of each customer to each store bought from within the last 21 days.
 
-    The active pairs are found first and the facts semi-joined to them, so
-    lifetime and monthly features are aggregated only for those pairs. The
-    weighted sum is rounded once, half up, to four places.
+    Sales are summed per store, customer and month in one pass, with what falls into the recent days beside the whole; every feature of a pair comes
+    from these sums. The weighted sum is rounded once, half up, to four places.
     """
-    latest = latest_sale_date(tx)
-    dated = _with_recency(tx, latest)
-    active = (dated.where((F.col("_age") <= week_days) & F.col("store_id").isNotNull()
-                          & F.col("customer_id").isNotNull())
-              .select("store_id", "customer_id").distinct())
-    kept = tx.join(active, ["store_id", "customer_id"], "left_semi")
-    lifetime = kept.groupBy("store_id", "customer_id").agg(
-        F.sum("price").alias("sum_amount"), F.count("transaction_id").alias("tran_count"))
-    features = (lifetime.join(store_customer_monthly(kept), ["store_id", "customer_id"])
-                .join(store_customer_recency(kept, latest=latest), ["store_id", "customer_id"]))
+    dated = _with_recency(tx.where(F.col("store_id").isNotNull() & F.col("customer_id").isNotNull()), latest_sale_date(tx))
+
+    def within(days: int, column: str) -> Column:
+        return F.when(F.col("_age") <= days, F.col(column))
+
+    monthly = dated.groupBy("store_id", "customer_id", "tran_year", "tran_month").agg(
+        F.sum("price").alias("_sum"), F.count("transaction_id").alias("_ids"), F.min("_age").alias("_age"),
+        F.sum(within(RECENT_MONTH_DAYS, "price")).alias("_sum_month"), F.count(within(RECENT_MONTH_DAYS, "transaction_id")).alias("_ids_month"),
+        F.sum(within(week_days, "price")).alias("_sum_week"), F.count(within(week_days, "transaction_id")).alias("_ids_week"))
+    pairs = monthly.groupBy("store_id", "customer_id").agg(
+        F.sum("_sum").alias("sum_amount"), F.sum("_ids").alias("tran_count"),
+        mean_half_up(F.sum("_sum"), F.count("_sum")).alias("month_avg_amount"), mean_half_up(F.sum("_ids"), F.count("_ids")).alias("month_avg_count"),
+        F.sum("_sum_month").alias("sum_amount_recent_3_month"), F.sum("_ids_month").alias("sum_count_recent_3_month"),
+        F.coalesce(F.sum("_sum_week"), F.lit(0)).alias("sum_amount_recent_3_week"), F.sum("_ids_week").alias("sum_count_recent_3_week"),
+        F.min("_age").alias("_age"))
+    features = pairs.where(F.col("_age") <= week_days)
     scored = _with_maxima(features, list(weights))
     score = round_double_half_up(_weighted_score(scored, weights, round_each=False))
     return scored.select("store_id", "customer_id", score.cast("decimal(5,4)").alias("faith_factor"))

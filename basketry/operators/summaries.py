@@ -111,6 +111,10 @@ def customer_spend_totals(tx: DataFrame, customers: DataFrame) -> DataFrame:
     """Lifetime spend, mean price and purchase count of every known customer (gid 6), zero-filled."""
     totals = (tx.where(F.col("customer_id").isNotNull()).groupBy("customer_id")
               .agg(F.sum("price").alias("_sum"), F.count("price").alias("_cnt")))
+    return _spend_totals(totals, customers)
+
+
+def _spend_totals(totals: DataFrame, customers: DataFrame) -> DataFrame:
     joined = _known_customers(customers).join(totals, "customer_id", "left")
     return _spend_columns(joined, F.lit(6).cast("long"), F.lit(None).cast("int"), F.lit(None).cast("int"))
 
@@ -142,7 +146,7 @@ def customer_month_spend(tx: DataFrame, customers: DataFrame, calendar: DataFram
     grid = _known_customers(customers).crossJoin(F.broadcast(months))
     per_month = grid.join(monthly, ["customer_id", "tran_year", "tran_month"], "left")
     gid0 = _spend_columns(per_month, F.lit(0).cast("long"), F.col("tran_year"), F.col("tran_month"))
-    return gid0.unionByName(customer_spend_totals(tx, customers))
+    return gid0.unionByName(_spend_totals(monthly.groupBy("customer_id").agg(F.sum("_sum").alias("_sum"), F.sum("_cnt").alias("_cnt")), customers))
 
 
 def sales_by_country(tx: DataFrame, customers: DataFrame) -> DataFrame:
