@@ -28,6 +28,7 @@ def product_spellings(tx: DataFrame) -> DataFrame:
     counted = (tx.where(F.col("product").isNotNull()).groupBy(F.col("product").alias("spelling"))
                .agg(F.count(F.lit(1)).alias("tran_count"), F.sum("price").alias("_sum"))
                .withColumn("_tidy", tidy("spelling")).where(F.col("_tidy") != ""))
+    counted = materialize(counted)  # a row per spelling, read twice below
     forms = counted.groupBy(F.lower("_tidy").alias("_key"), "_tidy").agg(F.sum("tran_count").alias("_n"))
     names = forms.groupBy("_key").agg(F.min(F.struct((-F.col("_n")).alias("n"), F.col("_tidy").alias("text"))).alias("_best"))
     return (counted.join(names, F.lower("_tidy") == F.col("_key"))
