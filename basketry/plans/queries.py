@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from basketry.operators import (
-    activity, cleaning, cohorts, forecast, products, profiles, quality, reports, scoring, sketches, summaries,
+    activity, cleaning, cohorts, forecast, products, profiles, quality, reports, returning, scoring, sketches,
+    summaries,
 )
 from basketry.operators import reviews as review_ops
 from basketry.sources.logs import ingest_review_log as parse_review_log
@@ -408,6 +409,11 @@ def store_revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     return forecast.store_revenue_forecast(sales(spark, source_dir), clean_stores(spark, source_dir))
 
 
+def customer_return_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely each known buyer is to buy again within 90 days, and how the last 90 days bear that out."""
+    return returning.customer_return_forecast(sales(spark, source_dir), clean_customers(spark, source_dir))
+
+
 def chat_conversations(spark: SparkSession, source_dir: str) -> DataFrame:
     """The chat history with each partner, cut into conversations by silences of over four hours."""
     return activity.chat_conversations(read_source(spark, source_dir, "chat_messages"))

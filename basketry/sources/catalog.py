@@ -6,7 +6,8 @@ the table is pointed at it in one step. Jobs that are reading the
 table keep the files they started with, and jobs that publish the same table at the
 same time never write into each other's folders: the last one to finish is what the table shows.
 
-Folders of earlier publications stay until the warehouse's own retention removes them.
+Folders of earlier publications stay until the warehouse's own retention removes them, or, where data must not
+outlive its erasure, until :func:`remove_earlier_copies`.
 """
 
 from __future__ import annotations
@@ -20,6 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
+# Where this process has published tables, by database and table. Nothing else is ever removed.
+_published_here: dict[tuple[str, str], list[str]] = {}
+
+
 def _quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
@@ -69,6 +74,7 @@ def _publish(df: DataFrame, rows: DataFrame, database: str, name: str, fmt: str,
     ensure_database(spark, database)
     folder = _new_folder(spark, database, name)
     rows.write.format(fmt).partitionBy(*partition_by).save(folder)
+    _published_here.setdefault((database, name.lower()), []).append(folder)
     _point_table_at(df, database, name, folder, fmt, partition_by)
     return spark.read.schema(df.schema).format(fmt).load(folder).select(*df.columns)
 
@@ -93,6 +99,28 @@ def publish_partitioned(df: DataFrame, database: str, name: str, partition_by: l
     return _publish(df, df.hint("rebalance", *partition_by), database, name, fmt, partition_by)
 
 
+def remove_earlier_copies(spark: SparkSession, database: str, name: str) -> list[str]:
+    """Remove the folders of earlier publications of a table that this process wrote; return those of other runs, which stay.
+
+    For erasures only: jobs that still read an earlier publication fail.
+    """
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(database)}.{_quote(name)}").where("col_name = 'Location'")
+    current = described.first()["data_type"].rstrip("/").rsplit("/", 1)[1]
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+
+    def files(folder: str):
+        path = hadoop.Path(folder)
+        return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    own = _published_here.get((database, name.lower()), [])
+    for folder in [f for f in own if not f.endswith(f"/{current}")]:
+        path, system = files(folder)
+        system.delete(path, True)
+        own.remove(folder)
+    pattern, system = files(_new_folder(spark, database, name).rsplit(".", 1)[0] + ".*")
+    return [str(found.getPath()) for found in system.globStatus(pattern) or [] if found.getPath().getName() != current]
+
+
 def read_table(spark: SparkSession, database: str, name: str) -> DataFrame:
     """A published table, by name."""
     return spark.table(f"{_quote(database)}.{_quote(name)}")
