@@ -28,7 +28,7 @@ from basketry.session import materialize
 
 LENGTH = 50
 
-_GRAM = 20  # bytes of the substrings whose hashes represent a string
+_GRAM = 16  # bytes of the substrings whose hashes represent a string
 _SPAN = 64  # strings in a fragment, at most
 _SORTED_BYTES = 50_000  # bytes of fragments in one suffix array
 _STEP = 6  # strings that are looked at together to tell whether fragments can share one
@@ -50,7 +50,7 @@ def _gram_hashes(data: bytes) -> np.ndarray:
     grams = len(data) - _GRAM + 1
     mixed = eights[:grams] * np.uint64(0x9E3779B97F4A7C15)
     mixed ^= (eights[8:8 + grams] * np.uint64(0xC2B2AE3D27D4EB4F)) >> np.uint64(7)
-    mixed = (mixed ^ eights[12:12 + grams]) * np.uint64(0xD6E8FEB86659FD93)
+    mixed = (mixed ^ eights[_GRAM - 8:_GRAM - 8 + grams]) * np.uint64(0xD6E8FEB86659FD93)
     mixed ^= mixed >> np.uint64(32)
     mixed *= np.uint64(0xD6E8FEB86659FD93)
     return mixed ^ (mixed >> np.uint64(29))
@@ -145,9 +145,15 @@ def _inner_repeats(fragments: list[Fragment], length: int, earlier: set[bytes])
 
     ``earlier`` has digests of the strings of smaller documents of the same key that lie in another suffix array.
     """
-    fragments = _comparable(fragments, length, earlier)
-    if not fragments:
-        return []
+    parts = _comparable(fragments, length, earlier)
+    first_with: dict[bytes, int] = {}
+    for part in parts:
+        first_with[part.data] = min(part.doc_id, first_with.get(part.data, part.doc_id))
+    # a part that an earlier document has too goes as a whole, and adds nothing to the array
+    runs = [(f.doc_id, f.start, f.start + len(f.data)) for f in parts if first_with[f.data] < f.doc_id]
+    fragments = [f for f in parts if first_with[f.data] == f.doc_id]
+    if len(fragments) < 2 and not earlier:
+        return runs
     text = b"".join(f.data for f in fragments)
     owner = np.repeat(np.arange(len(fragments)), [len(f.data) for f in fragments]).tolist()
     begins = np.cumsum([0, *(len(f.data) for f in fragments)]).tolist()
@@ -175,11 +181,11 @@ def _inner_repeats(fragments: list[Fragment], length: int, earlier: set[bytes])
         string = here
     if run:
         close(run, string)
-    runs: list[tuple[int, int, int]] = []
+    inner: list[tuple[int, int, int]] = []
     for doc_id, start in sorted(found):
-        joins = runs and runs[-1][0] == doc_id and start <= runs[-1][2]
-        runs.append((doc_id, runs.pop()[1] if joins else start, start + length))
-    return runs
+        joins = inner and inner[-1][0] == doc_id and start <= inner[-1][2]
+        inner.append((doc_id, inner.pop()[1] if joins else start, start + length))
+    return runs + inner
 
 
 def _compare_inside(docs: DataFrame, doubtful: DataFrame, length: int) -> DataFrame:
