@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from basketry.functions.parsing import mean_half_up
 from basketry.operators import cleaning
 from basketry.plans.layers import DEFAULT, MANIFEST_SCHEMA, PERIOD_KEYS, Warehouse
-from basketry.session import materialize
+from basketry.session import materialize, store
 from basketry.sources.catalog import ensure_database, publish_partitioned, publish_table, read_table
 from basketry.sources.logs import ingest_review_log, ingest_transaction_log
 from basketry.sources.tables import read_source
@@ -62,18 +62,21 @@ def _new_lines(spark: SparkSession, log: DataFrame, source: str, wh: Warehouse)
 def incremental_clean_refresh(spark: SparkSession, source_dir: str, wh: Warehouse = DEFAULT) -> DataFrame:
     """Load the arrivals not yet in the ledger into the clean layer; return rows added per table."""
     ensure_database(spark, wh.clean)
-    txn_lines = materialize(_new_lines(spark, read_source(spark, source_dir, "txn_log"), "txn_log", wh))
-    review_lines = materialize(_new_lines(spark, read_source(spark, source_dir, "review_log"), "review_log", wh))
+    arrival = ["file", "arrived"]
+    # Each new line is parsed once; the ledger takes its arrivals from the same copies.
+    new_txn = ingest_transaction_log(_new_lines(spark, read_source(spark, source_dir, "txn_log"), "txn_log", wh), keep=arrival)
+    loaded_txn = store(cleaning.repair_timestamps(cleaning.type_transactions(new_txn, keep=arrival)))
+    loaded_reviews = store(ingest_review_log(_new_lines(spark, read_source(spark, source_dir, "review_log"), "review_log", wh), keep=arrival))
 
-    repaired = cleaning.repair_timestamps(cleaning.type_transactions(ingest_transaction_log(txn_lines)))
+    repaired = loaded_txn.drop(*arrival)
     published = read_table(spark, wh.clean, "transaction") if _exists(spark, wh.clean, "transaction") else None
-    new_tx = materialize(cleaning.add_calendar_keys(cleaning.rekey_duplicates(repaired, taken=published)))
-    new_rejects = materialize(cleaning.transaction_rejects(repaired))
+    new_tx = store(cleaning.add_calendar_keys(cleaning.rekey_duplicates(repaired, taken=published)))
+    new_rejects = store(cleaning.transaction_rejects(repaired))
     _append(new_rejects, wh.clean, "transaction_rejects")
     _append(new_tx, wh.clean, "transaction", PERIOD_KEYS)
 
     facts = read_table(spark, wh.clean, "transaction")
-    reconciled = materialize(cleaning.reconcile_review_stores(ingest_review_log(review_lines), facts))
+    reconciled = store(cleaning.reconcile_review_stores(loaded_reviews.drop(*arrival), facts))
     batch_stats = reconciled.agg(F.coalesce(F.sum("review_score"), F.lit(0)).cast("decimal(20,2)").alias("total"),
                                  F.count("review_score").alias("scored"))
     if _exists(spark, wh.clean, SCORE_STATS):
@@ -89,8 +92,8 @@ def incremental_clean_refresh(spark: SparkSession, source_dir: str, wh: Warehous
     _append(new_reviews, wh.clean, "review")
     publish_table(stats, wh.clean, SCORE_STATS)
 
-    files = (txn_lines.select("file", "arrived").distinct().withColumn("source", F.lit("txn_log"))
-             .unionByName(review_lines.select("file", "arrived").distinct().withColumn("source", F.lit("review_log"))))
+    files = (loaded_txn.select(*arrival).distinct().withColumn("source", F.lit("txn_log"))
+             .unionByName(loaded_reviews.select(*arrival).distinct().withColumn("source", F.lit("review_log"))))
     _append(files, wh.clean, LEDGER)
     rows = [("transaction", new_tx.count()), ("transaction_rejects", new_rejects.count()),
             ("review", reconciled.count())]

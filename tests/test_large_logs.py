@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from basketry.plans import layers
+from basketry.operators import cleaning
+from basketry.plans import incremental, layers
 
 
 def _plan(df) -> str:
@@ -34,3 +35,15 @@ def test_release_parses_each_sales_line_once(spark, shop, monkeypatch):
     layers.write_clean_release(spark, shop, layers.Warehouse(clean="clean_parsed_once"))
     assert "json_tuple" not in _plan(given["transaction"])
     assert given["transaction"].count() == 2
+
+
+def test_incremental_refresh_parses_each_sales_line_once(spark, shop, monkeypatch):
+    plans, rekey = [], cleaning.rekey_duplicates
+
+    def seen(repaired, **options):
+        plans.append(_plan(repaired))
+        return rekey(repaired, **options)
+
+    monkeypatch.setattr(cleaning, "rekey_duplicates", seen)
+    incremental.incremental_clean_refresh(spark, shop, layers.Warehouse(clean="clean_refreshed_once"))
+    assert len(plans) == 1 and "json_tuple" not in plans[0]
