@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from basketry.operators import cleaning
-from basketry.plans import incremental, layers
+from basketry.operators import cleaning, quality
+from basketry.plans import incremental, layers, queries
 
 
 def _plan(df) -> str:
@@ -47,3 +47,10 @@ def test_incremental_refresh_parses_each_sales_line_once(spark, shop, monkeypatc
     monkeypatch.setattr(cleaning, "rekey_duplicates", seen)
     incremental.incremental_clean_refresh(spark, shop, layers.Warehouse(clean="clean_refreshed_once"))
     assert len(plans) == 1 and "json_tuple" not in plans[0]
+
+
+def test_quality_report_parses_each_sales_line_once(spark, shop, monkeypatch):
+    given = []
+    monkeypatch.setattr(quality, "ingest_quality_report", lambda *tables: given.extend(tables) or tables[0])
+    queries.ingest_quality_report(spark, shop)
+    assert all("json_tuple" not in _plan(df) for df in given[1:3])
