@@ -1,10 +1,10 @@
-"""Steps that must stay cheap on long logs: each line is parsed once."""
+"""Steps that must stay cheap on long logs: each line is parsed once, and buyers are not multiplied to count them."""
 
 from __future__ import annotations
 
 import pytest
 
-from basketry.operators import cleaning, quality
+from basketry.operators import cleaning, quality, summaries
 from basketry.plans import incremental, layers, queries
 
 
@@ -54,3 +54,16 @@ def test_quality_report_parses_each_sales_line_once(spark, shop, monkeypatch):
     monkeypatch.setattr(quality, "ingest_quality_report", lambda *tables: given.extend(tables) or tables[0])
     queries.ingest_quality_report(spark, shop)
     assert all("json_tuple" not in _plan(df) for df in given[1:3])
+
+
+def test_buyers_are_counted_in_their_first_week_of_each_period(spark):
+    sales = [(2020, 1, 1, 1, 7), (2020, 1, 1, 1, 7), (2020, 1, 1, 2, 7), (2020, 1, 2, 1, 7), (2020, 1, 2, 1, 8), (2020, 2, 4, 1, 7),
+             (2021, 1, 1, 1, 8), (2021, 1, 1, 1, None), (2021, 1, 3, 1, None)]
+    tx = spark.createDataFrame(sales, "tran_year int, tran_quarter int, tran_month int, tran_month_week int, customer_id long")
+    rollup = summaries.unique_customers_rollup(tx)
+    assert not [line for line in _plan(rollup).splitlines() if "Expand" in line and "customer_id" in line]
+    counts = {(r["gid"], *[r[k] for k in summaries.WEEK_KEYS if r[k] is not None]): r["uq_customer_count"] for r in rollup.collect()}
+    assert counts == {
+        (0, 2020, 1, 1, 1): 1, (0, 2020, 1, 1, 2): 1, (0, 2020, 1, 2, 1): 2, (0, 2020, 2, 4, 1): 1, (0, 2021, 1, 1, 1): 1, (0, 2021, 1, 3, 1): 0,
+        (1, 2020, 1, 1): 1, (1, 2020, 1, 2): 2, (1, 2020, 2, 4): 1, (1, 2021, 1, 1): 1, (1, 2021, 1, 3): 0,
+        (3, 2020, 1): 2, (3, 2020, 2): 1, (3, 2021, 1): 1, (7, 2020): 2, (7, 2021): 1, (15,): 2}
