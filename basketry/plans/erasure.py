@@ -62,7 +62,8 @@ def erase_customers(erased: DataFrame, wh: Warehouse = DEFAULT) -> DataFrame:
     also in the list of questionable ones. Persons are matched anew where they were
     published, and the summary and report layers are built anew. Then the earlier copies of all these tables are removed from disk.
     Only copies that this process wrote can be: the log names those of other runs, for the warehouse's retention to remove. So it does
-    with the checkpoint folder, whose files ``spark.cleaner.referenceTracking.cleanCheckpoints`` removes. The source tables are not touched.
+    with the checkpoint folder: ``spark.cleaner.referenceTracking.cleanCheckpoints`` removes its checkpoints, but not the folders named
+    ``stored-...``, which hold customer ids too. The source tables are not touched.
 
     An erasure that stopped half-way is completed by running it again; a second run erases nothing.
     """
