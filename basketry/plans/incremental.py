@@ -70,7 +70,7 @@ def incremental_clean_refresh(spark: SparkSession, source_dir: str, wh: Warehous
 
     repaired = loaded_txn.drop(*arrival)
     published = read_table(spark, wh.clean, "transaction") if _exists(spark, wh.clean, "transaction") else None
-    new_tx = store(cleaning.add_calendar_keys(cleaning.rekey_duplicates(repaired, taken=published)))
+    new_tx = store(cleaning.add_calendar_keys(cleaning.rekey_duplicates(repaired, taken=published, stored=True)))
     new_rejects = store(cleaning.transaction_rejects(repaired))
     _append(new_rejects, wh.clean, "transaction_rejects")
     _append(new_tx, wh.clean, "transaction", PERIOD_KEYS)

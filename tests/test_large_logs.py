@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from basketry.operators import cleaning, quality, summaries
+from basketry.operators import cleaning, membership, quality, scoring, summaries
 from basketry.plans import incremental, layers, queries
 
 
@@ -67,3 +67,46 @@ def test_buyers_are_counted_in_their_first_week_of_each_period(spark):
         (0, 2020, 1, 1, 1): 1, (0, 2020, 1, 1, 2): 1, (0, 2020, 1, 2, 1): 2, (0, 2020, 2, 4, 1): 1, (0, 2021, 1, 1, 1): 1, (0, 2021, 1, 3, 1): 0,
         (1, 2020, 1, 1): 1, (1, 2020, 1, 2): 2, (1, 2020, 2, 4): 1, (1, 2021, 1, 1): 1, (1, 2021, 1, 3): 0,
         (3, 2020, 1): 2, (3, 2020, 2): 1, (3, 2021, 1): 1, (7, 2020): 2, (7, 2021): 1, (15,): 2}
+
+
+def _shuffles(df) -> int:
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_sales_are_moved_once_to_find_repeated_ids(spark, monkeypatch):
+    rows = [(i, c, 1, None, "Tea", f"2020-01-0{d}") for i, c, d in ((1, 1, 2), (1, 1, 1), (1, 1, 1), (2, 3, 1), (None, 4, 1), (None, 4, 1), (9, 5, 1))]
+    sales = spark.createDataFrame(rows, "transaction_id long, customer_id long, store_id long, price decimal(10,2), product string, day string")
+    sales = sales.select("*", sales.day.cast("timestamp_ntz").alias("tran_dt")).drop("day")
+    marks, store = [], cleaning.store
+    monkeypatch.setattr(cleaning, "store", lambda df: marks.append(df) or store(df))
+    few = cleaning.rekey_duplicates(sales)
+    moved = [line for line in marks[-1]._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Window [row_number" in line]
+    assert len(moved) == 1
+    monkeypatch.setattr(cleaning, "CROWDED_ROWS", 1)  # ids that come twice now count as crowded
+    crowded = cleaning.rekey_duplicates(sales)
+    assert sorted(map(repr, few.collect())) == sorted(map(repr, crowded.collect()))
+    assert sorted(r.transaction_id or 0 for r in few.collect()) == [0, 1, 2, 9, 10, 11, 12]
+
+
+def test_zero_filled_months_are_laid_out_after_the_join(spark):
+    tx = spark.createDataFrame([(1, 2020, 1, 5), (None, 2020, 1, 5)], "customer_id long, tran_year int, tran_month int, price int")
+    tx = tx.withColumn("price", tx.price.cast("decimal(10,2)"))
+    months = spark.createDataFrame([(2020, 1), (2020, 2)], "tran_year int, tran_month int")
+    spend = summaries.customer_month_spend(tx, spark.createDataFrame([(1,), (2,), (2,), (None,)], "customer_id long"), months)
+    joins = [line for line in _plan(spend).splitlines() if "Join " in line]
+    assert len(joins) == 2 and "LeftOuter" in joins[1]
+    assert sorted((r.gid, r.tran_month or 0, r.customer_id, int(r.sum_amount), r.tran_count) for r in spend.collect()) == [
+        (0, 1, 1, 5, 1), (0, 1, 2, 0, 0), (0, 2, 1, 0, 0), (0, 2, 2, 0, 0), (6, 0, 1, 5, 1), (6, 0, 2, 0, 0)]
+
+
+def test_probable_members_keep_all_members_and_few_others(spark):
+    rows = spark.range(20_000).selectExpr("id a", "if(id % 7 = 0, null, id % 5) b")
+    members = rows.where("a % 100 = 0")
+    kept = membership.probable_members(rows, members, ["a", "b"])
+    assert members.exceptAll(kept).count() == 0 and kept.count() < 220
+
+
+def test_pairs_and_products_of_a_store_are_dealt_once(spark):
+    schema = "store_id long, customer_id long, product string, tran_year int, tran_month int, price decimal(10,2), transaction_id long"
+    tx = spark.createDataFrame([], schema)
+    assert _shuffles(scoring.store_customer_monthly(tx)) == _shuffles(summaries.store_product_reach(tx)) == 1
