@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from basketry.functions.parsing import PLAIN_LINE, select_json_fields
 from basketry.operators import cleaning, membership, quality, scoring, summaries
 from basketry.plans import incremental, layers, queries
 
@@ -110,3 +111,13 @@ def test_pairs_and_products_of_a_store_are_dealt_once(spark):
     schema = "store_id long, customer_id long, product string, tran_year int, tran_month int, price decimal(10,2), transaction_id long"
     tx = spark.createDataFrame([], schema)
     assert _shuffles(scoring.store_customer_monthly(tx)) == _shuffles(summaries.store_product_reach(tx)) == 1
+
+
+def test_plain_lines_need_no_further_examination(spark):
+    # Lines made up for the test: the first two are plain, the others hold a number, a blank, an escape, an inner object, or stop early.
+    lines = ['{"id":"7"}', '{"id":"7","note":"a, b: c"}', '{"id":7}', '{"id": "7"}', '{"id":"7","note":"\\""}', '{"note":{"id":"8"},"id":"7"}', '{"id":"7"', None]
+    df = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "n int, line string")
+    assert {r.n for r in df.where(df.line.rlike(PLAIN_LINE)).collect()} == {0, 1}
+    fields = select_json_fields(df, "line", ["id"], keep=["n"])
+    assert {r.n: r.id for r in fields.collect()} == dict.fromkeys(range(6), "7") | {6: None, 7: None}
+    assert "_plain" in _plan(fields)
