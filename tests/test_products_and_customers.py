@@ -15,7 +15,8 @@ from basketry.plans import dimensions
 from basketry.plans import queries as q
 from basketry.plans.layers import Warehouse
 from basketry.sources.catalog import read_table
-from basketry.streaming.first_deliveries import first_deliveries
+from basketry.streaming.first_deliveries import first_deliveries, read_first_deliveries, start_first_deliveries
+from basketry.streaming.ingest import log_stream
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir, run_duckdb
 
@@ -151,3 +152,19 @@ def test_repeats_within_seven_days_count_once(spark):
     first = first_deliveries(lines.where(F.col("arrived") < cut), nothing)
     second = first_deliveries(lines.where(F.col("arrived") >= cut), first)
     assert {(r.transaction_id, r.arrived) for r in first.unionByName(second).collect()} == want
+
+
+def test_a_batch_over_many_days_writes_few_files(spark, tmp_path):
+    landing, table, start = str(tmp_path / "landing"), str(tmp_path / "table"), datetime(2020, 1, 1, 12)
+
+    def deliver(days):  # sales made up for the test, each delivered on its day
+        rows = [(f'{{"transaction_id":"{n}"}}', "log", start + timedelta(days=d)) for n, d in days]
+        spark.createDataFrame(rows, "line string, file string, arrived timestamp").coalesce(1).write.mode("append").parquet(landing)
+        start_first_deliveries(log_stream(spark, landing, "parquet"), table, str(tmp_path / "checkpoint"), available_now=True).awaitTermination()
+
+    deliver([(d, d) for d in range(60)])
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert len(list((tmp_path / "table").glob("batch_id=*/**/*.parquet"))) <= tasks
+    deliver([(50, 60), (55, 60), (59, 66), (59, 67)])  # 50 comes again after ten days, the others within seven, but for the last
+    found = sorted((int(r.transaction_id), (r.arrived - start).days) for r in read_first_deliveries(spark, table).collect())
+    assert found == sorted([(d, d) for d in range(60)] + [(50, 60), (59, 67)])
