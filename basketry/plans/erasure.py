@@ -14,6 +14,9 @@ from basketry.sources.catalog import (
     list_tables, publish_partitioned, publish_table, read_table, remove_earlier_copies,
 )
 
+# Up to this many requested ids are sent to every task, so that no sale is moved to find its customer among them.
+LISTED_IDS = 1_000_000
+
 ERASURE_SCHEMA = "layer string, table_name string, erased_count bigint, row_count bigint"
 
 
@@ -25,8 +28,8 @@ def without_customers(customers: DataFrame, erased: DataFrame) -> DataFrame:
 def clear_customer_ids(sales: DataFrame, erased: DataFrame, typed_id: Column) -> DataFrame:
     """All sales, with ``customer_id`` NULL where ``typed_id`` is in ``erased``.
 
-    A short list of ids is broadcast by Spark's own size check; beyond it the sales are joined by id, and those of a customer with very many
-    sales, or of none, are split over several tasks by adaptive execution.
+    A list of ids that is short, or marked for broadcast, is sent to every task; otherwise the sales are joined by id, and those of a customer with
+    very many sales, or of none, are split over several tasks by adaptive execution.
     """
     asked = erased.select(F.col("customer_id").alias("_id"), F.lit(True).alias("_asked")).distinct()
     marked = sales.withColumn("_id", typed_id).join(asked, "_id", "left")
@@ -34,8 +37,11 @@ def clear_customer_ids(sales: DataFrame, erased: DataFrame, typed_id: Column) ->
     return marked.select(*[kept if c == "customer_id" else F.col(c) for c in sales.columns])
 
 
-def _erase(spark: SparkSession, erased: DataFrame, database: str, name: str) -> tuple[int, int]:
-    """Publish one table anew without the erased customers; return how many rows that changed or removed, and how many it has."""
+def _erase(spark: SparkSession, erased: DataFrame, database: str, name: str, moved: bool) -> tuple[int, int]:
+    """Publish one table anew without the erased customers; return how many rows that changed or removed, and how many it has.
+
+    ``moved`` says that the join with ``erased`` moves sales between tasks. Otherwise each task writes the periods that it read.
+    """
     def counts() -> tuple[int, int]:
         return tuple(read_table(spark, database, name).agg(F.count(F.lit(1)), F.count("customer_id")).first())
 
@@ -45,7 +51,7 @@ def _erase(spark: SparkSession, erased: DataFrame, database: str, name: str) ->
         text = dict(table.dtypes)["customer_id"] == "string"
         cleared = clear_customer_ids(table, erased, parse_id("customer_id") if text else F.col("customer_id"))
         if "tran_year" in table.columns:
-            publish_partitioned(cleared, database, name, PERIOD_KEYS)
+            publish_partitioned(cleared, database, name, PERIOD_KEYS, rebalance=moved)
         else:
             publish_table(cleared, database, name)
     else:
@@ -68,13 +74,17 @@ def erase_customers(erased: DataFrame, wh: Warehouse = DEFAULT) -> DataFrame:
     An erasure that stopped half-way is completed by running it again; a second run erases nothing.
     """
     spark = erased.sparkSession
+    ids = erased.select("customer_id").where("customer_id is not null").distinct().persist()
+    many = ids.count() > LISTED_IDS
+    asked = ids if many else F.broadcast(ids)
     tables = [("raw", wh.raw, "customer"), ("raw", wh.raw, "transaction"), ("clean", wh.clean, "customer"),
               ("clean", wh.clean, "transaction"), ("clean", wh.clean, "transaction_rejects")]
-    rows = [(layer, name, *_erase(spark, erased, database, name)) for layer, database, name in tables]
+    rows = [(layer, name, *_erase(spark, asked, database, name, many)) for layer, database, name in tables]
     others = [(wh.clean, HISTORY), (wh.report, "questionable_sales")]
     for database, name in others:
         if spark.catalog.tableExists(f"`{database}`.`{name}`"):
-            _erase(spark, erased, database, name)
+            _erase(spark, asked, database, name, many)
+    ids.unpersist()
     if spark.catalog.tableExists(f"`{wh.clean}`.`customer_person`"):
         publish_persons(read_table(spark, wh.raw, "customer").select("customer_id", "credit_no", "email").where("customer_id is not null"), wh)
     build_summary_layer(spark, wh)

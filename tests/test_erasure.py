@@ -9,10 +9,11 @@ from urllib.parse import urlparse
 from pyspark.sql import functions as F
 
 from basketry.functions.parsing import parse_id
+from basketry.plans import erasure
 from basketry.plans.dimensions import publish_persons, record_customers
 from basketry.plans.erasure import clear_customer_ids, erase_customers
 from basketry.plans.layers import Warehouse, build_clean_layer, build_report_layer, build_summary_layer, load_raw_layer
-from basketry.sources.catalog import list_tables, read_table
+from basketry.sources.catalog import ensure_database, list_tables, read_table
 from tests.conftest import data_dir
 
 HERE = Warehouse(*(f"{layer}_erasure" for layer in ("raw", "clean", "summary", "report")))
@@ -73,3 +74,31 @@ def test_erased_customers_leave_everything(spark):
                 assert table.where(typed.isin(ids)).count() == 0, (database, name)
 
     assert {r.erased_count for r in erase_customers(asked, HERE).collect()} == {0}
+
+
+def test_no_sale_is_moved_to_look_up_its_customer(spark, monkeypatch):
+    wh = Warehouse(*(f"{layer}_lookup" for layer in ("raw", "clean", "summary", "report")))
+    load_raw_layer(spark, data_dir("odd"), wh)
+    build_clean_layer(spark, wh)
+    for database in (wh.summary, wh.report):
+        ensure_database(spark, database)
+    plans = []
+
+    def seen(publish):
+        def keep_plan(df, *args, **kwargs):
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+            return publish(df, *args, **kwargs)
+        return keep_plan
+
+    for name in ("publish_table", "publish_partitioned"):
+        monkeypatch.setattr(erasure, name, seen(getattr(erasure, name)))
+    for name in ("build_summary_layer", "build_report_layer"):  # they are tested above
+        monkeypatch.setattr(erasure, name, lambda *_: None)
+    asked = read_table(spark, wh.raw, "customer").where("customer_id > 0 and customer_id % 10 = 0").select("customer_id")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for a list whose size Spark overestimates
+    try:
+        assert sum(r.erased_count for r in erase_customers(asked, wh).collect()) > 0
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert len(plans) >= 5 and not any("SortMergeJoin" in plan for plan in plans)
