@@ -1,9 +1,9 @@
-"""Adaptive range coding of token ids, many blocks at a time.
+"""Range coding of token ids, many blocks at a time.
 
 An id's probability mixes three predictions: the id that last followed the two ids before it, the
-id that last followed the one before it, and how often its class of ids occurred in the block. The first two
-weigh as much as they have lately been right. Every block starts from
-nothing, so a damaged one costs no other; numpy codes all blocks in step, one id of each at a time.
+id that last followed the one before it, and how often each id occurs among all that are coded together. The first two
+weigh as much as they have lately been right. Frequencies are stored once behind the blocks; all else starts from
+nothing in every block, so a damaged one costs no other. numpy codes all blocks in step, one id of each at a time.
 """
 
 from __future__ import annotations
@@ -12,84 +12,54 @@ import zlib
 
 import numpy as np
 
-BLOCK_IDS = 2048
+BLOCK_IDS = 1024
 
-_CLASSES = 64
-_REFRESH = 16  # ids after which class totals are brought up to date
-_TABLE_BITS = 11
+_SLOTS = 256  # contexts that a block remembers for each of the two followers
+_WEIGHT_BITS = 10  # precision of the weights of the three predictions
 _TOP = np.uint64(32)
 _FLOOR = np.uint64(1 << 32)
-_TOTAL = 1 << 31
 
 
-class _Model:
-    """Predictions for the next id of every block."""
+class _Followers:
+    """The two ids that may follow in every block, and the weight of each."""
 
-    def __init__(self, blocks: int, vocabulary: int) -> None:
-        self.width = -(-vocabulary // _CLASSES)
-        self.lanes = np.arange(blocks)
-        self.last = np.zeros((2, blocks), np.int64)
-        self.followers = np.full((2, blocks, 1 << _TABLE_BITS), -1, np.int32)
+    def __init__(self, blocks: int) -> None:
+        self.known = np.zeros(2 * blocks * _SLOTS, np.int32)
+        self.offsets = np.arange(2 * blocks).reshape(2, blocks) * _SLOTS
+        self.slots = self.offsets.copy()
         self.trust = np.full((2, blocks), 1 << 12, np.int64)
-        self.counts = np.ones((blocks, _CLASSES), np.int64)
-        self.steps = 0
-
-    def predict(self) -> None:
-        """Set the guesses, their weights and the class frequencies for the next id."""
-        if self.steps % _REFRESH == 0:
-            self.used = self.counts.copy()
-            self.below = np.zeros((len(self.lanes), _CLASSES + 1), np.int64)
-            np.cumsum(self.used, axis=1, out=self.below[:, 1:])
-            self.edges = self.below[:, 1:].astype(np.int32)
-        self.steps += 1
-        mask = (1 << _TABLE_BITS) - 1
-        one = self.last[0] * 40503 >> 4 & mask
-        two = (self.last[0] * 40503 + self.last[1] * 30011) >> 4 & mask
-        self.slots = np.stack([one, two])
-        self.guess = np.stack([self.followers[0, self.lanes, one], self.followers[1, self.lanes, two]]).astype(np.int64)
-        self.weight = np.where(self.guess >= 0, self.trust << 13, 0)
-        self.unit = (_TOTAL - self.weight.sum(0)) // (self.below[:, -1] * self.width)
-        self.total = self.weight.sum(0) + self.unit * self.below[:, -1] * self.width
-
-    def span(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Start and size of the share of each block's id."""
-        group = ids // self.width
-        each = self.used[self.lanes, group] * self.unit
-        start = self.below[self.lanes, group] * self.unit * self.width + (ids - group * self.width) * each
-        start = start + (self.weight * (self.guess < ids)).sum(0)
-        return start, each + (self.weight * (self.guess == ids)).sum(0)
-
-    def find(self, value: np.ndarray) -> np.ndarray:
-        """The id whose share holds ``value`` in each block."""
-        rest, found = value.copy(), np.full(len(value), -1, np.int64)
-        for guess, weight in zip(self.guess, self.weight, strict=True):
-            start, size = self.span(np.maximum(guess, 0))
-            found = np.where((weight > 0) & (value >= start) & (value < start + size), guess, found)
-            rest -= np.where(value >= start + size, weight, 0)
-        share = np.minimum(rest // (self.unit * self.width), _TOTAL - 1).astype(np.int32)
-        group = np.minimum(np.count_nonzero(self.edges <= share[:, None], axis=1), _CLASSES - 1)
-        inner = rest - self.below[self.lanes, group] * self.unit * self.width
-        plain = group * self.width + inner // (self.used[self.lanes, group] * self.unit)
-        return np.where(found >= 0, found, plain)
-
-    def learn(self, ids: np.ndarray) -> None:
-        """Update every block with the id that came."""
-        right = (self.guess == ids) * np.int64(65535)
-        self.trust += np.where(self.guess >= 0, (right - self.trust) >> 4, 0)
-        np.clip(self.trust, 16, 65000, out=self.trust)
-        for order in (0, 1):
-            self.followers[order, self.lanes, self.slots[order]] = ids
-        self.counts[self.lanes, ids // self.width] += 4
-        self.last[1] = self.last[0]
-        self.last[0] = ids
-
-
-def _narrow(low: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Blocks that must give out a word, and their sizes cut so that its bits are settled."""
+        self.before = np.zeros(blocks, np.int64)
+
+    def predict(self) -> tuple[np.ndarray, np.ndarray]:
+        """Guesses from two ids and from one, and their weights; these leave a share for the frequencies."""
+        return self.known.take(self.slots, mode="clip"), (self.trust >> (16 - _WEIGHT_BITS)) + 1
+
+    def learn(self, ids: np.ndarray, right: np.ndarray) -> None:
+        """Update every block with the id that came, and with which guess was right, if any."""
+        self.known[self.slots] = ids.astype(np.int32)
+        self.trust += (right * 62_000 - self.trust) >> 5
+        np.add(ids * 31, self.before, out=self.slots[0])
+        self.slots[1] = self.before = ids
+        self.slots &= _SLOTS - 1
+        self.slots += self.offsets
+
+
+def _frequencies(ids: np.ndarray, vocabulary: int) -> np.ndarray:
+    """Shares of the ids that occur; they add up to a power of two."""
+    counts = np.bincount(ids, minlength=vocabulary)
+    kinds = np.count_nonzero(counts)
+    total = 1 << int(kinds).bit_length() + 2
+    shares = np.where(counts > 0, 1 + counts * (total - kinds) // len(ids), 0)
+    shares[counts.argmax()] += total - shares.sum()
+    return shares
+
+
+def _narrow(low: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Blocks that must give out a word, their lows, and their sizes cut so that the word's bits are settled."""
     small = np.flatnonzero(size < _FLOOR)
     at, span = low[small], size[small]
     crosses = (at >> _TOP) != ((at + span - np.uint64(1)) >> _TOP)
-    return small, np.where(crosses, (~at + np.uint64(1)) & np.uint64(0xFFFFFFFF), span)
+    return small, at, np.where(crosses, (~at + np.uint64(1)) & np.uint64(0xFFFFFFFF), span)
 
 
 def encode_blocks(ids: np.ndarray, vocabulary: int, block_ids: int = BLOCK_IDS) -> tuple[bytes, list[int], list[int]]:
@@ -97,31 +67,48 @@ def encode_blocks(ids: np.ndarray, vocabulary: int, block_ids: int = BLOCK_IDS)
     blocks = -(-len(ids) // block_ids)
     if not blocks:
         return b"", [], []
-    padded = np.zeros(blocks * block_ids, np.int64)
+    shares = _frequencies(ids, vocabulary)
+    padded = np.full(blocks * block_ids, ids[0], np.int64)
     padded[:len(ids)] = ids
-    steps = padded.reshape(blocks, block_ids).T.copy()
-    model = _Model(blocks, vocabulary)
+    steps = padded.reshape(blocks, block_ids).T[:len(ids)].copy()
+    followers = _Followers(blocks)
+    right, weights = np.zeros((len(steps), 2, blocks), bool), np.zeros((len(steps), 2, blocks), np.int64)
+    for step, here in enumerate(steps):
+        guess, weights[step] = followers.predict()
+        np.equal(guess, here, out=right[step])
+        right[step, 1] &= ~right[step, 0]
+        followers.learn(here, right[step])
+
+    # the line of probabilities: all ids by frequency, then the guess from two ids, then the one from one id
+    total = int(shares.sum())
+    plain = (1 << _WEIGHT_BITS) - weights.sum(1)
+    starts = (np.cumsum(shares) - shares)[steps] * plain
+    sizes = shares[steps] * plain
+    for order in (0, 1):
+        hits = np.nonzero(right[:, order])
+        begin = plain[hits] if order == 0 else plain[hits] + weights[:, 0][hits]
+        starts[hits], sizes[hits] = begin * total, weights[:, order][hits] * total
+    starts, sizes = starts.view(np.uint64), sizes.view(np.uint64)
+
+    shift = np.uint64(total.bit_length() - 1 + _WEIGHT_BITS)
     low, size = np.zeros(blocks, np.uint64), np.full(blocks, np.iinfo(np.uint64).max, np.uint64)
-    words, used = np.zeros((blocks, block_ids + 2), np.uint32), np.zeros(blocks, np.int64)
-    for step in range(min(block_ids, len(ids)) if blocks == 1 else block_ids):
-        model.predict()
-        start, share = model.span(steps[step])
-        unit = size // model.total.astype(np.uint64)
-        low += unit * start.astype(np.uint64)
-        size = unit * share.astype(np.uint64)
-        small, cut = _narrow(low, size)
-        words[small, used[small]] = (low[small] >> _TOP).astype(np.uint32)
+    words, used = np.zeros((blocks, len(steps) + 2), np.uint32), np.zeros(blocks, np.int64)
+    for start, share in zip(starts, sizes, strict=True):
+        size >>= shift
+        low += size * start
+        size *= share
+        small, at, cut = _narrow(low, size)
+        words[small, used[small]] = at >> _TOP
         used[small] += 1
-        low[small] <<= _TOP
+        low[small] = at << _TOP
         size[small] = cut << _TOP
-        model.learn(steps[step])
     for part in (low >> _TOP, low & np.uint64(0xFFFFFFFF)):
-        words[np.arange(blocks), used] = part.astype(np.uint32)
+        words[np.arange(blocks), used] = part
         used += 1
     kept = np.arange(words.shape[1]) < used[:, None]
-    plain = np.ascontiguousarray(ids, "<u4")
-    sums = [zlib.crc32(plain[at:at + block_ids]) for at in range(0, len(ids), block_ids)]
-    return words[kept].astype("<u4").tobytes(), used.tolist(), sums
+    exact = np.ascontiguousarray(ids, "<u4")
+    sums = [zlib.crc32(exact[at:at + block_ids]) for at in range(0, len(ids), block_ids)]
+    return words[kept].astype("<u4").tobytes() + zlib.compress(shares.astype("<u4"), 1), used.tolist(), sums
 
 
 def decode_blocks(data: bytes, block_words: list[int], checksums: list[int], count: int, vocabulary: int,
@@ -131,26 +118,48 @@ def decode_blocks(data: bytes, block_words: list[int], checksums: list[int], cou
     if not blocks:
         return np.zeros(0, "<u4")
     used = np.asarray(block_words, np.int64)
-    words = np.zeros((blocks, block_ids + 3), np.uint64)
-    words[np.arange(words.shape[1]) < used[:, None]] = np.frombuffer(data, "<u4")
-    model = _Model(blocks, vocabulary)
+    behind = 4 * int(used.sum())
+    try:
+        shares = np.frombuffer(zlib.decompress(data[behind:]), "<u4", vocabulary).astype(np.int64)
+    except (ValueError, zlib.error) as error:
+        raise ValueError("the frequencies are damaged") from error
+    total = int(shares.sum())
+    bits = total.bit_length() - 1
+    id_at, below = np.repeat(np.arange(vocabulary), shares), np.cumsum(shares) - shares
+
+    coded = np.append(np.frombuffer(data[:behind], "<u4"), np.zeros(2, "<u4")).astype(np.uint64)
+    read = np.cumsum(used) - used
+    code = coded[read] << _TOP | coded[read + 1]
+    read += 2
+    followers = _Followers(blocks)
+    shift = np.uint64(total.bit_length() - 1 + _WEIGHT_BITS)
+    # ``code`` is kept relative to the low end of the range
     low, size = np.zeros(blocks, np.uint64), np.full(blocks, np.iinfo(np.uint64).max, np.uint64)
-    code, read = words[:, 0] << _TOP | words[:, 1], np.full(blocks, 2, np.int64)
-    steps = np.zeros((min(block_ids, count) if blocks == 1 else block_ids, blocks), np.int64)
+    steps = np.zeros((min(block_ids, count), blocks), np.int64)
+    right, begins, lanes = np.zeros((2, blocks), bool), np.zeros((2, blocks), np.int64), np.tile(np.arange(blocks), 2)
     for step in range(len(steps)):
-        model.predict()
-        unit = size // model.total.astype(np.uint64)
-        value = np.minimum(((code - low) // unit).astype(np.int64), model.total - 1)
-        ids = np.clip(model.find(value), 0, model.width * _CLASSES - 1)
-        start, share = model.span(ids)
-        low += unit * start.astype(np.uint64)
-        size = unit * share.astype(np.uint64)
-        small, cut = _narrow(low, size)
-        code[small] = code[small] << _TOP | words[small, np.minimum(read[small], words.shape[1] - 1)]
+        guess, weight = followers.predict()
+        np.subtract(1 << _WEIGHT_BITS, weight[1], out=begins[1])
+        plain = np.subtract(begins[1], weight[0], out=begins[0])
+        size >>= shift
+        value = (code // size).view(np.int64)
+        np.greater_equal(value >> bits, begins, out=right)
+        right[0] ^= right[1]
+        ids = id_at.take((value / plain).astype(np.int64), mode="clip")  # exact, as both are far below 2**53
+        start, share = below.take(ids) * plain, shares.take(ids) * plain
+        hits = np.flatnonzero(right)
+        hit = lanes[hits]
+        ids[hit], start[hit], share[hit] = guess.take(hits), begins.take(hits) << bits, weight.take(hits) << bits
+        past = size * start.view(np.uint64)
+        low += past
+        code -= past
+        size *= share.view(np.uint64)
+        small, at, cut = _narrow(low, size)
+        code[small] = code[small] << _TOP | coded.take(read[small], mode="clip")
         read[small] += 1
-        low[small] <<= _TOP
+        low[small] = at << _TOP
         size[small] = cut << _TOP
-        model.learn(ids)
+        followers.learn(ids, right)
         steps[step] = ids
     ids = steps.T.ravel()[:count].astype("<u4")
     for block, checksum in enumerate(checksums):

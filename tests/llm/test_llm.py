@@ -7,6 +7,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import tokenizers
@@ -22,7 +23,7 @@ from basketry.llm.range_coder import decode_blocks, encode_blocks
 from basketry.llm.simhash import fingerprint, near_duplicate_groups
 from basketry.llm.source_mixing import mix_sources
 from basketry.llm.suffix_sorting import suffix_order
-from basketry.llm.token_files import read_token_files, write_token_files
+from basketry.llm.token_files import WordTokenizer, read_token_files, write_token_files
 from basketry.llm.toxicity import Lexicon, fold, learn_lexicon, score_toxicity
 
 SCHEMA = "doc_id long, text string, hash string, bucket int, part int"
@@ -83,6 +84,25 @@ def test_range_coder_round_trip(count):
             decode_blocks(bytes([data[0] ^ 255]) + data[1:], sizes, sums, count, 1000)
 
 
+def test_range_coder_comes_close_to_the_entropy():
+    ids = np.minimum(np.random.default_rng(1).zipf(1.3, 200_000), 40_000)
+    share = np.unique(ids, return_counts=True)[1] / len(ids)
+    assert len(encode_blocks(ids, 49_000)[0]) * 8 / len(ids) < 1.2 * -(share * np.log2(share)).sum()
+
+
+def test_words_are_encoded_once_whatever_their_case_and_marks():
+    path, rng = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), random.Random(7)
+    words_of = WordTokenizer(path)
+    parts = ["a", "B", "the", "É", "ñ", "ß", "×", "e\u0301", "\u0301", "漢", "İ", "'s", "'", "'LL", "7", "42", ".", ",", "##", "\t", "\n", " ", " ",
+             "<|endoftext|>", "<|ENDOFTEXT|>", "<|", "\0"]
+    texts = ["".join(rng.choice(parts) for _ in range(rng.randint(0, 40))) for _ in range(3000)]
+    want = [words_of.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert [ids.tolist() for ids in words_of.encode(pa.array(texts))] == want
+    words_of.known.clear()
+    list(words_of.encode(pa.array(["Thing thing, (THING) thing.", "thing\nthing-thing"])))
+    assert [piece for piece in words_of.known if piece.isalpha()] == [b"thing"]
+
+
 def test_mix_reaches_weights_and_passes_shortage_to_siblings(spark):
     rows = [(i, "x" * 400, "en" if i % 4 else "de", "big" if i % 3 else "small") for i in range(6000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
