@@ -30,6 +30,7 @@ LENGTH = 50
 
 _GRAM = 16  # bytes of the substrings whose hashes represent a string
 _SPAN = 64  # strings in a fragment, at most
+_KEY_SHIFT = 24  # bits of the smallest hash that a fragment's key leaves out: what is left tells trillions apart
 _SORTED_BYTES = 50_000  # bytes of fragments in one suffix array
 _STEP = 6  # strings that are looked at together to tell whether fragments can share one
 
@@ -82,7 +83,10 @@ def _texts(docs: DataFrame) -> DataFrame:
 
 
 def _fragment_rows(docs: DataFrame, length: int) -> DataFrame:
-    """``key``, ``whole`` (hash of the fragment), ``doc_id`` and ``place`` of every fragment."""
+    """``whole`` (hash of the fragment), ``key``, ``doc_id`` and ``place`` of every fragment.
+
+    The key's zero bytes lie beside the repeating ``doc_id``, so that a compressed shuffle stores neither.
+    """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         digest = xxhash.xxh3_64_intdigest
         for batch in batches:
@@ -94,13 +98,13 @@ def _fragment_rows(docs: DataFrame, length: int) -> DataFrame:
                     view = memoryview(data)
                     spans = zip(starts.tolist(), (starts + counts + length - 1).tolist(), strict=True)
                     wholes.append(np.array([digest(view[a:b]) for a, b in spans], np.uint64).view(np.int64))
-                    keys.append(found.view(np.int64))
+                    keys.append((found >> np.uint64(_KEY_SHIFT)).view(np.int64))
                     ids.append(np.full(len(found), doc_id))
                     places.append(starts << 7 | counts)
             if keys:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in (keys, wholes, ids, places)],
-                                                 ["key", "whole", "doc_id", "place"])
-    return docs.mapInArrow(cut, "key long, whole long, doc_id long, place long")
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in (wholes, keys, ids, places)],
+                                                 ["whole", "key", "doc_id", "place"])
+    return docs.mapInArrow(cut, "whole long, key long, doc_id long, place long")
 
 
 def _digests(data: bytes, length: int) -> set[bytes]:
@@ -197,11 +201,11 @@ def _compare_inside(docs: DataFrame, doubtful: DataFrame, length: int) -> DataFr
                 if row["found"] is None:
                     continue
                 data = row["text"].encode()
-                hashes = _gram_hashes(data).view(np.int64)
+                hashes = _gram_hashes(data)
                 for found in row["found"]:
                     start = found["place"] >> 7
                     end = start + (found["place"] & 127) + length - 1
-                    anchor = int((hashes[start:end - _GRAM + 1] == found["key"]).argmax())
+                    anchor = int(hashes[start:end - _GRAM + 1].argmin())
                     rows.append({"key": found["key"], "doc_id": row["doc_id"], "start": start, "data": data[start:end], "anchor": anchor})
             if rows:
                 yield pa.RecordBatch.from_pylist(rows, schema=pa.schema(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from basketry.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from basketry.llm.order_minhash import as_text, likeness, order_minhash
-from basketry.llm.passage_dedup import remove_repeats
+from basketry.llm.passage_dedup import _fragment_rows, remove_repeats
 from basketry.llm.piece_encoding import PieceEncoder, encoding_digests
 from basketry.llm.preference_chat import format_preferences
 from basketry.llm.quality import learn_quality, score_quality
@@ -151,6 +151,8 @@ def test_repeated_passages(docs):
     got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in remove_repeats(docs).collect()}
     assert got == want
     assert remove_repeats(docs.limit(0)).count() == 0
+    # three bytes of every key are zero, which a compressed shuffle leaves out
+    assert _fragment_rows(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")), 50).where("key >> 40 != 0").isEmpty()
 
 
 def test_preferences_share_their_prompt(spark):
